@@ -189,3 +189,78 @@ def ticket_cabin_groups(spark, root):
     return groups(passengers(spark, root))
 
 
+
+
+# Reference SQL (DuckDB dialect) stating what the reports above return, used
+# by the tests to check them on another engine.
+_HAS_RELATIVES = "(coalesce(SibSp, 0) > 0 OR coalesce(Parch, 0) > 0)"
+_STRING_HASH = ("coalesce(list_reduce([unicode({s}[i])::BIGINT FOR i IN range(1, length({s}) + 1)], "
+                "lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT), 0)")
+_FAMILY_ID = ("(((923521 + 29791 * coalesce(Pclass, 0)::BIGINT + 961 * CASE WHEN "
+              + _HAS_RELATIVES + " THEN 1231 ELSE 1237 END + 31 * "
+              + _STRING_HASH.format(s="Ticket") + " + " + _STRING_HASH.format(s="Embarked")
+              + ") % 4294967296 + 2147483648) % 4294967296 - 2147483648)::INT")
+_DISTINCT = "(SELECT DISTINCT * FROM passengers)"
+_SEX = "lower(trim(Sex))"
+_GENDER_RULE = f"CASE WHEN {_SEX} = 'female' THEN 1 ELSE 0 END"
+_GENDER_CLASS_RULE = (f"CASE WHEN {_SEX} = 'female' AND NOT coalesce(Pclass = 3 AND Fare >= 20, false) "
+                      "THEN 1 ELSE 0 END")
+
+PROJECT_COLUMNS_SQL = "SELECT Embarked, PassengerId FROM passengers"
+PROJECT_FIELD_SQL = "SELECT Name FROM passengers"
+FILTER_EQUALS_SQL = "SELECT PassengerId, Name FROM passengers WHERE Sex = 'male'"
+HAS_RELATIVES_SQL = f"SELECT PassengerId, {_HAS_RELATIVES} AS has_relatives FROM passengers"
+COUNT_MATCHING_SQL = ("SELECT count(*) FILTER (WHERE Sex = 'male') AS male, "
+                      "count(*) FILTER (WHERE Sex = 'female') AS female FROM passengers")
+COUNT_BY_PORT_SQL = ("SELECT lower(Embarked) AS port, count(PassengerId) AS pass_count "
+                     "FROM passengers GROUP BY 1")
+COUNT_BY_PORT_CLASS_SQL = ("SELECT lower(Embarked) AS port, Pclass, count(DISTINCT PassengerId) "
+                           "AS pass_count FROM passengers GROUP BY 1, 2")
+FAMILY_ID_SQL = f"SELECT PassengerId, {_FAMILY_ID} AS family_id FROM passengers"
+FAMILY_MEMBERS_SQL = (f"SELECT {_FAMILY_ID} AS family_id, Name, count(PassengerId) AS family_count "
+                      "FROM passengers GROUP BY 1, 2")
+FAMILY_SIZES_SQL = (f"SELECT Pclass, {_HAS_RELATIVES} AS has_relatives, Ticket, Embarked, "
+                    "count(PassengerId) AS family_size FROM passengers GROUP BY 1, 2, 3, 4")
+FAMILY_SIZE_HISTOGRAM_SQL = (
+    f"SELECT family_size, count(*) AS n_families, sum(family_size) AS n_passengers FROM ("
+    f"SELECT count(*) AS family_size FROM {_DISTINCT} "
+    f"GROUP BY Pclass, {_HAS_RELATIVES}, Ticket, Embarked) GROUP BY 1")
+FAMILY_SURVIVAL_RATES_SQL = (
+    "SELECT family_size, count(Survived) AS n_labeled, "
+    "count(*) FILTER (WHERE Survived = 1) AS n_survived, "
+    "CASE WHEN count(Survived) > 0 THEN (count(*) FILTER (WHERE Survived = 1))::DOUBLE "
+    "/ count(Survived) END AS survival_rate FROM ("
+    f"SELECT Survived, count(*) OVER (PARTITION BY Pclass, {_HAS_RELATIVES}, Ticket, Embarked) "
+    f"AS family_size FROM {_DISTINCT}) GROUP BY 1")
+LOWER_KEY_SQL = "SELECT PassengerId, lower(Embarked) AS port FROM passengers"
+FARE_ORDER_SQL = "SELECT * FROM passengers ORDER BY Fare DESC NULLS LAST, PassengerId"
+TOP_ROWS_SQL = FARE_ORDER_SQL + " LIMIT 1000"
+SORTED_NAMES_SQL = "SELECT Name FROM passengers WHERE Name IS NOT NULL ORDER BY Name"
+FARE_STATS_BY_CLASS_SQL = (
+    "SELECT Pclass, count(*) AS n_passengers, count(Fare) AS n_fares, min(Fare) AS min_fare, "
+    f"max(Fare) AS max_fare, avg(Fare) AS avg_fare FROM {_DISTINCT} GROUP BY 1")
+SURVIVAL_BY_SEX_CLASS_SQL = (
+    f"SELECT {_SEX} AS sex, Pclass, count(*) AS n_passengers, count(Survived) AS n_labeled, "
+    "count(*) FILTER (WHERE Survived = 1) AS n_survived, CASE WHEN count(Survived) > 0 THEN "
+    "(count(*) FILTER (WHERE Survived = 1))::DOUBLE / count(Survived) END AS survival_rate "
+    f"FROM {_DISTINCT} GROUP BY 1, 2")
+TOP_FARES_PER_PORT_SQL = (
+    "SELECT * FROM (SELECT lower(Embarked) AS port, row_number() OVER (PARTITION BY "
+    "lower(Embarked) ORDER BY Fare DESC NULLS LAST, PassengerId)::INT AS rank, PassengerId, "
+    f"Name, Fare FROM {_DISTINCT}) WHERE rank <= 10")
+PASSENGER_DEDUP_SQL = "SELECT DISTINCT * FROM passengers"
+UDF_REGISTER_SQL = (f"SELECT PassengerId, lower(Embarked) AS port, {_FAMILY_ID} AS family_id "
+                    "FROM passengers")
+UDF_GROUP_KEY_SQL = COUNT_BY_PORT_SQL
+BASELINE_ACCURACY_SQL = (
+    f"WITH p AS (SELECT Survived, {_GENDER_RULE} AS g, {_GENDER_CLASS_RULE} AS gc "
+    f"FROM {_DISTINCT} WHERE Survived IS NOT NULL) "
+    "SELECT 'gender' AS model, count(*) AS n_labeled, count(*) FILTER (WHERE g = Survived) "
+    "AS n_correct, (count(*) FILTER (WHERE g = Survived))::DOUBLE / nullif(count(*), 0) "
+    "AS accuracy FROM p UNION ALL "
+    "SELECT 'gender_class', count(*), count(*) FILTER (WHERE gc = Survived), "
+    "(count(*) FILTER (WHERE gc = Survived))::DOUBLE / nullif(count(*), 0) FROM p")
+GENDER_BASELINE_PREDICTIONS_SQL = (f"SELECT DISTINCT PassengerId, ({_GENDER_RULE})::INT AS Survived "
+                                   "FROM passengers")
+GENDER_CLASS_BASELINE_PREDICTIONS_SQL = (
+    f"SELECT DISTINCT PassengerId, ({_GENDER_CLASS_RULE})::INT AS Survived FROM passengers")

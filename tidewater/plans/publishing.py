@@ -75,3 +75,18 @@ def bulk_producer_job(spark, root, transport=None, targets=("bulk.3", "bulk.4"))
     rows = load(spark, root, "topic_messages").where(F.col("topic").isin(CLOCK_TOPICS))
     t.publish(fan_out(as_messages(rows, timestamp_payload("ts"), topic="clock"), targets))
     return t.read(list(targets))
+
+
+# Reference SQL (DuckDB dialect) for what each job reads back.
+LINE_SINK_SQL = "SELECT Name AS value FROM passengers WHERE Sex = 'female'"
+PASSENGER_CSV_EXPORT_SQL = "SELECT * FROM passengers"
+TOPIC_PUBLISH_SQL = ("SELECT 'passenger.names' AS topic, NULL::VARCHAR AS key, Name AS value "
+                     "FROM passengers")
+TOPIC_PRODUCER_JOB_SQL = ("SELECT 'passenger.ids' AS topic, NULL::VARCHAR AS key, "
+                          "'value-' || PassengerId AS value FROM passengers")
+TOPIC_FANOUT_SQL = ("SELECT t.topic, NULL::VARCHAR AS key, m.value FROM topic_messages m, "
+                    "(VALUES ('mirror.a'), ('mirror.b')) t(topic) WHERE m.topic = 'ingest.seq'")
+BULK_PRODUCER_JOB_SQL = (
+    "SELECT t.topic, NULL::VARCHAR AS key, 'value-' || (epoch_us(m.ts) // 1000) AS value "
+    "FROM topic_messages m, (VALUES ('bulk.3'), ('bulk.4')) t(topic) "
+    "WHERE m.topic IN ('ingest.clock-a', 'ingest.clock-b')")

@@ -52,3 +52,23 @@ def longest_runs(spark, root, k: int = 100):
 def sequence_payload(spark, root):
     return sequence_lines(spark, root).select("file_name", "line_no",
                                               payload("line_no").alias("value"))
+
+
+# Reference SQL (DuckDB dialect): a global window per file marks run starts.
+_STARTS = ("(SELECT *, row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w "
+           "AS is_start FROM sequence_lines WINDOW w AS (PARTITION BY file_name ORDER BY line_no))")
+_SEGMENTS = (
+    "(SELECT file_name, min(line_no) AS start_line, max(line_no) AS end_line, any_value(value) "
+    "AS value, count(*) AS run_length FROM (SELECT *, sum(is_start::INT) OVER (PARTITION BY "
+    f"file_name ORDER BY line_no) AS grp FROM {_STARTS}) GROUP BY file_name, grp)")
+RUN_COUNT_SQL = f"SELECT count(*) FILTER (WHERE is_start) AS run_count FROM {_STARTS}"
+RUN_COUNT_PER_FILE_SQL = (f"SELECT file_name, count(*) FILTER (WHERE is_start) AS run_count "
+                          f"FROM {_STARTS} GROUP BY 1")
+RUN_SEGMENTS_SQL = f"SELECT * FROM {_SEGMENTS}"
+RUN_LENGTH_STATS_SQL = ("SELECT value, count(*) AS n_runs, max(run_length) AS longest_run, "
+                        f"sum(run_length) AS n_lines FROM {_SEGMENTS} GROUP BY 1")
+LONGEST_RUNS_SQL = (
+    "SELECT row_number() OVER (ORDER BY run_length DESC, file_name, start_line)::INT AS rank, "
+    f"file_name, start_line, value, run_length FROM {_SEGMENTS} "
+    "ORDER BY run_length DESC, file_name, start_line LIMIT 100")
+SEQUENCE_PAYLOAD_SQL = "SELECT file_name, line_no, 'value-' || line_no AS value FROM sequence_lines"

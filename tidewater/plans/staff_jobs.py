@@ -31,3 +31,21 @@ def staff_names_job(spark, root):
     kept. The caller may collect the ordered result as a list."""
     recs = J.json_scan(employee_lines(spark, root))
     return recs.where(F.col("name").isNotNull()).select("name").orderBy("name")
+
+
+# Reference SQL (DuckDB dialect) for the staff jobs.
+_OBJ = "(coalesce(json_type(j) = 'OBJECT', false))"
+_NAME = "CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END"
+_SAL_NUM = "json_type(j, '$.salary') IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+_SALARY = (f"CASE WHEN {_SAL_NUM} AND json_extract(j, '$.salary')::DOUBLE = "
+           "floor(json_extract(j, '$.salary')::DOUBLE) "
+           "THEN json_extract(j, '$.salary')::DOUBLE::BIGINT END")
+_LINES = "(SELECT *, CASE WHEN json_valid(line) THEN line END AS j FROM employee_lines)"
+_NONBLANK = "trim(line) <> ''"
+JSON_SCAN_SQL = (f"SELECT file_name, line_no, {_NAME} AS name, {_SALARY} AS salary "
+                 f"FROM {_LINES} WHERE {_NONBLANK} AND {_OBJ}")
+STAFF_BAD_RECORDS_SQL = (
+    f"SELECT * FROM (SELECT file_name, line_no, line, CASE WHEN NOT {_OBJ} THEN 'not_json' "
+    f"WHEN ({_NAME}) IS NULL THEN 'no_name' WHEN ({_SALARY}) IS NULL THEN 'bad_salary' END AS reason "
+    f"FROM {_LINES} WHERE {_NONBLANK}) WHERE reason IS NOT NULL")
+STAFF_NAMES_JOB_SQL = f"SELECT name FROM ({JSON_SCAN_SQL}) WHERE name IS NOT NULL ORDER BY name"
