@@ -1,11 +1,10 @@
 """Travel groups: passengers connected through a shared ticket or cabin.
 
-Connected components are found by min-label propagation on the bipartite
-graph of passengers and link tokens (``T:<ticket>``, ``C:<cabin>``), with
-pointer jumping to shorten chains. Each round is a pair of partially
-aggregated joins; a token shared by a very large share of passengers is
-folded by the aggregate, and adaptive execution splits skewed join
-partitions. Every round is checkpointed to the shared checkpoint folder so
+Connected components are found on the bipartite graph of passengers and
+link tokens (``T:<ticket>``, ``C:<cabin>``) by hooking and pointer jumping.
+Each round is a few partially aggregated joins; a token shared by a very
+large share of passengers is folded by the aggregate, and adaptive
+execution splits skewed join partitions. Every round is checkpointed to the shared checkpoint folder so
 plans stay short and a lost executor only repeats one round.
 """
 
@@ -36,30 +35,46 @@ def link_tokens(people: DataFrame) -> DataFrame:
     return tickets.unionByName(cabins).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _jump(parents: DataFrame) -> DataFrame:
+    """One pointer-doubling step: every node points to its parent's parent."""
+    up = parents.select(F.col("id").alias("_pid"), F.col("parent").alias("_grand"))
+    return (parents.join(up, parents["parent"] == up["_pid"], "left")
+                   .select("id", F.least("parent", F.coalesce("_grand", "parent")).alias("parent")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component label (smallest node id) for every node.
 
-    ``nodes``: (``id``); ``edges``: (``id``, ``token``) joining nodes that share
-    a token. Returns (``id``, ``label``).
+    ``nodes``: (``id``); ``edges``: (``id``, ``token``) joining nodes that
+    share a token. Returns (``id``, ``label``).
+
+    Each round hooks and shortcuts, in the manner of Shiloach and Vishkin:
+    every token takes the smallest parent among its nodes; every node and
+    every node's current root adopts the smallest such value it sees; then
+    two pointer-doubling steps flatten the trees. Parents only decrease and
+    always name a node of the same component, so the fixed point gives each
+    component its smallest id, typically after a number of rounds
+    logarithmic in the component diameter.
     """
     edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
+    parents = cut_lineage(nodes.select("id", F.col("id").alias("parent")))
     for _ in range(max_rounds):
-        token_min = (edges.join(labels, "id").groupBy("token")
-                          .agg(F.min("label").alias("tlabel")))
-        node_min = (edges.join(token_min, "token").groupBy("id")
-                         .agg(F.min("tlabel").alias("nlabel")))
-        stepped = (labels.join(node_min, "id", "left")
-                         .select("id", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        parent = stepped.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (stepped.join(parent, stepped["label"] == parent["pid"], "left")
-                         .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "id")
-                         .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+        linked = edges.join(parents, "id")
+        token_min = linked.groupBy("token").agg(F.min("parent").alias("tmin"))
+        offers = (linked.join(token_min, "token").groupBy("id", "parent")
+                        .agg(F.min("tmin").alias("offer")))
+        hooks = (offers.where(F.col("offer") < F.col("parent"))
+                       .groupBy(F.col("parent").alias("id")).agg(F.min("offer").alias("hook")))
+        stepped = (parents.join(offers.select("id", "offer"), "id", "left")
+                          .join(hooks, "id", "left")
+                          .select("id", F.least("parent", F.coalesce("offer", "parent"),
+                                                F.coalesce("hook", "parent")).alias("parent")))
+        stepped = cut_lineage(_jump(_jump(stepped)))
+        changed = (stepped.alias("n").join(parents.alias("o"), "id")
+                          .where(F.col("n.parent") != F.col("o.parent")).limit(1).count())
+        parents = stepped
         if changed == 0:
-            return labels
+            return parents.select("id", F.col("parent").alias("label"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
