@@ -132,15 +132,24 @@ def positional_columns(n: int) -> list[tuple[str, str]]:
     return [(f"_c{i}", "string") for i in range(n)]
 
 
+# Stands for null while reading, so that only an unquoted empty field is null
+# and a quoted empty field ("") stays an empty string.
+_NULL_SENTINEL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, header: bool = True,
              schema: T.StructType | str | None = None, infer_schema: bool = False,
-             **options) -> DataFrame:
-    """Read CSV files with RFC 4180 quoting, untrimmed fields and empty fields as null.
+             keep_empty_strings: bool = True, **options) -> DataFrame:
+    """Read CSV files with RFC 4180 quoting and untrimmed fields.
 
+    An unquoted empty field is null; with ``keep_empty_strings`` a quoted
+    empty field ("") is an empty string, as :func:`write_csv` writes it.
     Give a ``schema`` where possible; inference costs an extra pass over the
     data. Adds ``file_name``, the path of the file each row came from.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("header", header)
+    if keep_empty_strings:
+        reader = reader.option("nullValue", _NULL_SENTINEL)
     reader = reader.option("multiLine", "true").options(**options)
     if schema is not None:
         reader = reader.schema(schema)
@@ -162,5 +171,4 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
        .option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false")
-       .option("emptyValue", '""')
        .csv(path))
