@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.payloads import epoch_millis, payload_number
+from tidewater.operators.relational import one_row_per_key
 from tidewater.operators.sequences import count_runs, gaps
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -17,8 +18,9 @@ CLOCK_TOPICS = ["ingest.clock-a", "ingest.clock-b"]
 
 
 def message_dedup(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), all columns unchanged."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset), all columns unchanged
+    (redelivered copies are identical rows)."""
+    return one_row_per_key(df, RECORD_KEY)
 
 
 def offset_gaps(df: DataFrame) -> DataFrame:
@@ -52,17 +54,21 @@ def topic_partition_summary(df: DataFrame) -> DataFrame:
 def key_heavy_hitters(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Producer keys holding at least ``min_share`` of all distinct records.
 
-    Counts are exact: records are deduplicated and counted per key with
-    partial aggregation, which handles a key holding a large share of rows.
-    The total enters as a scalar subquery.
+    Counts are exact: records are deduplicated and counted per key (null key
+    included) with partial aggregation, which handles a key holding a large
+    share of rows. The total is the sum of those per-key counts, entered as a
+    scalar subquery over the same aggregate, so Spark reuses its shuffle
+    instead of deduplicating twice.
     """
     records = message_dedup(df.select(*RECORD_KEY, "key"))
-    total = records.agg(F.count("*").alias("n"))
-    per_key = (records.where(F.col("key").isNotNull()).groupBy("key")
-                      .agg(F.count("*").alias("n_records")))
+    # The null-key flag is an aggregate output, so the filter on it stays
+    # above the aggregate and both uses of ``per_key`` share one plan.
+    per_key = records.groupBy("key").agg(F.count("*").alias("n_records"),
+                                         F.max(F.col("key").isNull()).alias("_null_key"))
+    total = per_key.agg(F.sum("n_records").alias("n"))
     share = F.col("n_records") / total.scalar()
     return (per_key.withColumn("share_est", share.cast("double"))
-                   .where(F.col("share_est") >= min_share)
+                   .where(~F.col("_null_key") & (F.col("share_est") >= min_share))
                    .select("key", F.col("n_records").cast("double").alias("n_records_est"),
                            "share_est"))
 

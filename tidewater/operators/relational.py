@@ -51,8 +51,15 @@ def sorted_values(df: DataFrame, column: str) -> DataFrame:
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for tables whose rows with equal keys are identical copies."""
-    return df.dropDuplicates(list(keys))
+    """One row per key, for tables whose rows with equal keys are identical copies.
+
+    Because such rows are full copies, dropping whole-row duplicates gives
+    one row per key. Spark plans that as a hash aggregate on all columns,
+    partially applied before the shuffle, where keeping the first row per
+    key would need a sort-based aggregate for string columns.
+    """
+    assert set(keys) <= set(df.columns), f"{keys} not all in {df.columns}"
+    return df.distinct()
 
 
 def top_k(df: DataFrame, k: int, order: Sequence, rank_col: str = "rank") -> DataFrame:
