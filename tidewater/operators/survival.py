@@ -80,9 +80,13 @@ def feature_names(df: DataFrame) -> list[str]:
 
 
 def survival_model(df: DataFrame, holdout_modulus: int = 5, seed: int = 7,
-                   max_iter: int = 40, max_depth: int = 5):
-    """Fit a gradient-boosted tree classifier on labeled passengers outside the
-    holdout (labeled passengers whose id is divisible by ``holdout_modulus``).
+                   num_trees: int = 60, max_depth: int = 8):
+    """Fit a random forest on labeled passengers outside the holdout (labeled
+    passengers whose id is divisible by ``holdout_modulus``).
+
+    A forest grows all its trees level by level, one pass over the training
+    data per level, so training cost grows with the depth rather than with
+    the number of trees; a fixed ``seed`` makes predictions repeatable.
 
     Returns ``(predictions, metrics)``: predictions (``PassengerId``,
     ``holdout``, ``prediction``) for unlabeled and holdout passengers, and a
@@ -90,7 +94,7 @@ def survival_model(df: DataFrame, holdout_modulus: int = 5, seed: int = 7,
     gender-and-class rule.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
 
     people = passenger_features(distinct_passengers(df))
@@ -102,8 +106,8 @@ def survival_model(df: DataFrame, holdout_modulus: int = 5, seed: int = 7,
     names = feature_names(people)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter,
-                      maxDepth=max_depth, seed=seed),
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
+                               maxDepth=max_depth, seed=seed),
     ])
     model = pipeline.fit(train)
     scored = model.transform(people.where(~labeled | F.col("holdout")))
