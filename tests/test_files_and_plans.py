@@ -75,3 +75,11 @@ def test_run_windows_are_partitioned_by_bucket(spark, sf001):
         if "Window [" in line and "row_number" in line:
             assert "_bucket" in line
     assert "SinglePartition" not in plan
+
+
+def test_deduplicating_reports_read_only_needed_columns(spark, sf001):
+    from tidewater.plans import passenger_reports as PR
+    plan = _plan(PR.top_fares_per_port(spark, sf001))
+    assert "ReadSchema: struct<PassengerId:bigint,Name:string,Fare:double,Embarked:string>" in plan
+    plan = _plan(PR.fare_stats_by_class(spark, sf001))
+    assert "ReadSchema: struct<PassengerId:bigint,Pclass:int,Fare:double>" in plan

@@ -81,7 +81,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 def ticket_cabin_groups(df: DataFrame) -> DataFrame:
     """One row per passenger: ``group_id`` (smallest PassengerId of the group)
     and ``group_size``."""
-    people = distinct_passengers(df).select("PassengerId", "Ticket", "Cabin")
+    people = distinct_passengers(df, ["Ticket", "Cabin"])
     nodes = people.select(F.col("PassengerId").alias("id"))
     labels = connected_components(nodes, link_tokens(people))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))

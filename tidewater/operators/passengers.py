@@ -9,10 +9,19 @@ from tidewater.functions.passengers import family_id, has_relatives, lower_key,
 from tidewater.operators.relational import one_row_per_key, top_k_per_group
 
 FAMILY_KEY = ["Pclass", "has_relatives", "Ticket", "Embarked"]
+_FAMILY_INPUTS = ["Pclass", "SibSp", "Parch", "Ticket", "Embarked"]
 
 
-def distinct_passengers(df: DataFrame) -> DataFrame:
-    """One row per PassengerId (repeated rows of a passenger are identical)."""
+def distinct_passengers(df: DataFrame, columns=None) -> DataFrame:
+    """One row per PassengerId (repeated rows of a passenger are identical).
+
+    With ``columns``, only those (and the id) are kept before duplicates are
+    dropped, so the scan reads just the columns a report needs: rows of one
+    passenger are identical, so they stay identical on any subset.
+    """
+    if columns is not None:
+        keep = ["PassengerId"] + [c for c in columns if c != "PassengerId"]
+        df = df.select(*keep)
     return one_row_per_key(df, ["PassengerId"])
 
 
@@ -29,7 +38,7 @@ def count_by_port(df: DataFrame) -> DataFrame:
 
 def count_by_port_class(df: DataFrame) -> DataFrame:
     """Distinct passengers per lower-cased port and class."""
-    return (distinct_passengers(df)
+    return (distinct_passengers(df, ["Embarked", "Pclass"])
             .groupBy(lower_key("Embarked").alias("port"), F.col("Pclass"))
             .agg(F.count("*").alias("pass_count")))
 
@@ -51,7 +60,7 @@ def family_sizes(df: DataFrame) -> DataFrame:
 
 def family_size_histogram(df: DataFrame) -> DataFrame:
     """Number of families and passengers for every family size (distinct passengers)."""
-    sizes = family_sizes(distinct_passengers(df))
+    sizes = family_sizes(distinct_passengers(df, _FAMILY_INPUTS))
     return (sizes.groupBy("family_size")
                  .agg(F.count("*").alias("n_families"),
                       F.sum("family_size").alias("n_passengers")))
@@ -59,7 +68,7 @@ def family_size_histogram(df: DataFrame) -> DataFrame:
 
 def family_survival_rates(df: DataFrame) -> DataFrame:
     """Survivors and survival rate of labeled passengers per family size."""
-    people = with_family_key(distinct_passengers(df))
+    people = with_family_key(distinct_passengers(df, _FAMILY_INPUTS + ["Survived"]))
     sizes = people.groupBy(*FAMILY_KEY).agg(F.count("*").alias("family_size"))
     joined = people.join(sizes, on=[people[c].eqNullSafe(sizes[c]) for c in FAMILY_KEY])
     out = (joined.groupBy("family_size")
@@ -78,7 +87,7 @@ def approx_distinct_families(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def fare_stats_by_class(df: DataFrame) -> DataFrame:
     """Passengers, fares present and min/max/mean fare per class."""
-    return (distinct_passengers(df).groupBy("Pclass")
+    return (distinct_passengers(df, ["Pclass", "Fare"]).groupBy("Pclass")
             .agg(F.count("*").alias("n_passengers"),
                  F.count("Fare").alias("n_fares"),
                  F.min("Fare").alias("min_fare"),
@@ -90,7 +99,8 @@ def fare_quantiles_by_class(df: DataFrame, accuracy: int = 100000) -> DataFrame:
     """Approximate 50th/90th/99th percentile fare per class, from mergeable
     quantile sketches (no per-class sort)."""
     q = F.percentile_approx("Fare", [0.5, 0.9, 0.99], accuracy)
-    out = (distinct_passengers(df).where(F.col("Fare").isNotNull()).groupBy("Pclass")
+    out = (distinct_passengers(df, ["Pclass", "Fare"]).where(F.col("Fare").isNotNull())
+           .groupBy("Pclass")
            .agg(F.count("Fare").alias("n_fares"), q.alias("_q")))
     return out.select("Pclass", "n_fares", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
@@ -98,7 +108,7 @@ def fare_quantiles_by_class(df: DataFrame, accuracy: int = 100000) -> DataFrame:
 
 def survival_by_sex_class(df: DataFrame) -> DataFrame:
     """Survival counts and rate per normalised sex and class."""
-    out = (distinct_passengers(df)
+    out = (distinct_passengers(df, ["Sex", "Pclass", "Survived"])
            .groupBy(normalized_sex("Sex").alias("sex"), F.col("Pclass"))
            .agg(F.count("*").alias("n_passengers"),
                 F.count("Survived").alias("n_labeled"),
@@ -109,7 +119,8 @@ def survival_by_sex_class(df: DataFrame) -> DataFrame:
 
 def top_fares_per_port(df: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest fares of every lower-cased port (nulls last, ties by id)."""
-    people = distinct_passengers(df).withColumn("port", lower_key("Embarked"))
+    people = (distinct_passengers(df, ["Embarked", "Name", "Fare"])
+              .withColumn("port", lower_key("Embarked")))
     top = top_k_per_group(people, ["port"], k,
                           [F.col("Fare").desc_nulls_last(), F.col("PassengerId").asc()])
     return top.select("port", "rank", "PassengerId", "Name", "Fare")

@@ -26,16 +26,18 @@ def gender_class_rule() -> Column:
 
 
 def gender_baseline(df: DataFrame) -> DataFrame:
-    return distinct_passengers(df).select("PassengerId", gender_rule().alias("Survived"))
+    return distinct_passengers(df, ["Sex"]).select("PassengerId", gender_rule().alias("Survived"))
 
 
 def gender_class_baseline(df: DataFrame) -> DataFrame:
-    return distinct_passengers(df).select("PassengerId", gender_class_rule().alias("Survived"))
+    return (distinct_passengers(df, ["Sex", "Pclass", "Fare"])
+            .select("PassengerId", gender_class_rule().alias("Survived")))
 
 
 def baseline_accuracy(df: DataFrame) -> DataFrame:
     """Accuracy of both rules on labeled passengers, scored in one pass."""
-    labeled = distinct_passengers(df).where(F.col("Survived").isNotNull())
+    labeled = (distinct_passengers(df, ["Sex", "Pclass", "Fare", "Survived"])
+               .where(F.col("Survived").isNotNull()))
     scored = labeled.agg(
         F.count("*").alias("n"),
         F.count_if(gender_rule() == F.col("Survived")).alias("g"),
