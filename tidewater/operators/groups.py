@@ -39,7 +39,8 @@ def _jump(parents: DataFrame) -> DataFrame:
     """One pointer-doubling step: every node points to its parent's parent."""
     up = parents.select(F.col("id").alias("_pid"), F.col("parent").alias("_grand"))
     return (parents.join(up, parents["parent"] == up["_pid"], "left")
-                   .select("id", F.least("parent", F.coalesce("_grand", "parent")).alias("parent")))
+                   .select("id", F.least("parent", F.coalesce("_grand", "parent")).alias("parent"),
+                           "before"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -68,11 +69,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         stepped = (parents.join(offers.select("id", "offer"), "id", "left")
                           .join(hooks, "id", "left")
                           .select("id", F.least("parent", F.coalesce("offer", "parent"),
-                                                F.coalesce("hook", "parent")).alias("parent")))
+                                                F.coalesce("hook", "parent")).alias("parent"),
+                                  F.col("parent").alias("before")))
         stepped = cut_lineage(_jump(_jump(stepped)))
-        changed = (stepped.alias("n").join(parents.alias("o"), "id")
-                          .where(F.col("n.parent") != F.col("o.parent")).limit(1).count())
-        parents = stepped
+        changed = stepped.where(F.col("parent") != F.col("before")).limit(1).count()
+        parents = stepped.drop("before")
         if changed == 0:
             return parents.select("id", F.col("parent").alias("label"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -124,3 +124,21 @@ def top_fares_per_port(df: DataFrame, k: int = 10) -> DataFrame:
     top = top_k_per_group(people, ["port"], k,
                           [F.col("Fare").desc_nulls_last(), F.col("PassengerId").asc()])
     return top.select("port", "rank", "PassengerId", "Name", "Fare")
+
+
+def title(name="Name"):
+    """The title of a ``Surname, Title. Given`` name ('Mr', 'Mrs', 'Dr'...); '' if none."""
+    return F.regexp_extract(F.col(name) if isinstance(name, str) else name, r",\s*([^.,]+)\.", 1)
+
+
+def survival_by_title(df: DataFrame) -> DataFrame:
+    """Passengers, labeled passengers, survivors, survival rate and mean age per
+    name title (distinct passengers)."""
+    out = (distinct_passengers(df, ["Name", "Age", "Survived"])
+           .groupBy(title("Name").alias("title"))
+           .agg(F.count("*").alias("n_passengers"),
+                F.count("Survived").alias("n_labeled"),
+                F.count_if(F.col("Survived") == 1).alias("n_survived"),
+                F.avg("Age").alias("avg_age")))
+    return out.withColumn("survival_rate",
+                          F.try_divide(F.col("n_survived"), F.col("n_labeled")).cast("double"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.passengers import normalized_sex
 from tidewater.operators.passengers import distinct_passengers
+from tidewater.operators.passengers import title as name_title
 
 # Titles that carry most of the signal in a passenger name ("Surname, Title. Given").
 COMMON_TITLES = ["Mr", "Mrs", "Miss", "Master", "Dr", "Rev"]
@@ -55,7 +56,7 @@ def passenger_features(df: DataFrame) -> DataFrame:
     """Numeric model features built with column expressions; nulls and dirty
     values map to explicit indicator features instead of failing."""
     sex = normalized_sex("Sex")
-    title = F.regexp_extract(F.col("Name"), r",\s*([^.]+)\.", 1)
+    title = name_title("Name")
     port = F.upper(F.trim(F.col("Embarked")))
     feats = {
         "f_female": (sex == "female"), "f_male": (sex == "male"),

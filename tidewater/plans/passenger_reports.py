@@ -184,6 +184,11 @@ def survival_model(spark, root, out: str | None = None, report: bool = False):
     return (back, metrics) if report else back
 
 
+def survival_by_title(spark, root):
+    """Survival and mean age per name title."""
+    return P.survival_by_title(passengers(spark, root))
+
+
 def ticket_cabin_groups(spark, root):
     from tidewater.operators.groups import ticket_cabin_groups as groups
     return groups(passengers(spark, root))
@@ -260,6 +265,11 @@ BASELINE_ACCURACY_SQL = (
     "AS accuracy FROM p UNION ALL "
     "SELECT 'gender_class', count(*), count(*) FILTER (WHERE gc = Survived), "
     "(count(*) FILTER (WHERE gc = Survived))::DOUBLE / nullif(count(*), 0) FROM p")
+SURVIVAL_BY_TITLE_SQL = (
+    "SELECT regexp_extract(Name, ',\\s*([^.,]+)\\.', 1) AS title, count(*) AS n_passengers, "
+    "count(Survived) AS n_labeled, count(*) FILTER (WHERE Survived = 1) AS n_survived, "
+    "avg(Age) AS avg_age, CASE WHEN count(Survived) > 0 THEN (count(*) FILTER (WHERE Survived = 1))"
+    f"::DOUBLE / count(Survived) END AS survival_rate FROM {_DISTINCT} GROUP BY 1")
 GENDER_BASELINE_PREDICTIONS_SQL = (f"SELECT DISTINCT PassengerId, ({_GENDER_RULE})::INT AS Survived "
                                    "FROM passengers")
 GENDER_CLASS_BASELINE_PREDICTIONS_SQL = (
