@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the Parquet tables and compare with Spark."""
+"""Run check SQL in DuckDB over the Parquet tables and compare with Spark."""
 
 from __future__ import annotations
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from tidewater.operators.file_tree import extension, file_tree
 from tidewater.sources.files import list_files

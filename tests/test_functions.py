@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidewater.functions.passengers import family_id, has_relatives, java_string_hash, lower_key
 from tidewater.functions.payloads import epoch_millis, payload_number, timestamp_payload

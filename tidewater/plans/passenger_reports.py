@@ -7,7 +7,6 @@ DataFrame; none of them collects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.functions.passengers import family_id as family_id_expr
 from tidewater.functions.passengers import has_relatives as has_relatives_expr
@@ -196,7 +195,7 @@ def ticket_cabin_groups(spark, root):
 
 
 
-# Reference SQL (DuckDB dialect) stating what the reports above return, used
+# Check SQL (DuckDB dialect) stating what the reports above return, used
 # by the tests to check them on another engine.
 _HAS_RELATIVES = "(coalesce(SibSp, 0) > 0 OR coalesce(Parch, 0) > 0)"
 _STRING_HASH = ("coalesce(list_reduce([unicode({s}[i])::BIGINT FOR i IN range(1, length({s}) + 1)], "

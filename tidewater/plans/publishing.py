@@ -77,7 +77,7 @@ def bulk_producer_job(spark, root, transport=None, targets=("bulk.3", "bulk.4"))
     return t.read(list(targets))
 
 
-# Reference SQL (DuckDB dialect) for what each job reads back.
+# Check SQL (DuckDB dialect) for what each job reads back.
 LINE_SINK_SQL = "SELECT Name AS value FROM passengers WHERE Sex = 'female'"
 PASSENGER_CSV_EXPORT_SQL = "SELECT * FROM passengers"
 TOPIC_PUBLISH_SQL = ("SELECT 'passenger.names' AS topic, NULL::VARCHAR AS key, Name AS value "

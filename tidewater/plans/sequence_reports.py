@@ -54,7 +54,7 @@ def sequence_payload(spark, root):
                                               payload("line_no").alias("value"))
 
 
-# Reference SQL (DuckDB dialect): a global window per file marks run starts.
+# Check SQL (DuckDB dialect): a global window per file marks run starts.
 _STARTS = ("(SELECT *, row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w "
            "AS is_start FROM sequence_lines WINDOW w AS (PARTITION BY file_name ORDER BY line_no))")
 _SEGMENTS = (

@@ -33,7 +33,7 @@ def staff_names_job(spark, root):
     return recs.where(F.col("name").isNotNull()).select("name").orderBy("name")
 
 
-# Reference SQL (DuckDB dialect) for the staff jobs.
+# Check SQL (DuckDB dialect) for the staff jobs.
 _OBJ = "(coalesce(json_type(j) = 'OBJECT', false))"
 _NAME = "CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END"
 _SAL_NUM = "json_type(j, '$.salary') IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
