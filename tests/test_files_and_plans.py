@@ -69,11 +69,10 @@ def test_top_k_per_port_limits_before_the_shuffle(spark, sf001):
 
 def test_run_windows_are_partitioned_by_bucket(spark, sf001):
     from tidewater.plans import sequence_reports as SR
-    plan = SR.run_count(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
-    for line in plan.splitlines():
-        if "Window [" in line and "row_number" in line:
-            assert "_bucket" in line
-    assert "SinglePartition" not in plan
+    plan = _plan(SR.run_count(spark, sf001))
+    windows = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
+    assert windows and all("_b#" in line for line in windows)
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_deduplicating_reports_read_only_needed_columns(spark, sf001):

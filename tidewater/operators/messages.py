@@ -97,5 +97,5 @@ def publish_latency_quantiles(df: DataFrame, topics=tuple(CLOCK_TOPICS),
 def key_runs(df: DataFrame) -> DataFrame:
     """Runs of consecutive records with the same key (null-safe) per topic
     partition, in offset order, redeliveries counted once."""
-    records = message_dedup(df.select(*RECORD_KEY, "key"))
-    return count_runs(records, ["topic", "partition"], "offset", "key", per_sequence=True)
+    return count_runs(df, ["topic", "partition"], "offset", "key", per_sequence=True,
+                      distinct_rows=True)

@@ -1,12 +1,24 @@
-"""Ordered sequences: previous elements, runs of equal values and gaps.
-
-A sequence is the rows sharing the ``seq`` columns, ordered by ``order``.
-A global window over a sequence would put the whole sequence into one task,
-and one sequence may hold a large share of all rows. Instead rows are cut
-into order-preserving buckets (``order div width``, or a bucket column the
-caller supplies, such as the file split a line was read from). Windows run
-per bucket, in parallel; a small per-bucket summary (one row per bucket) then
-links each bucket to the previous non-empty one.
+"""Ordered sequences: runs of equal values and gaps between positions.
+
+A sequence is the rows sharing the ``seq`` columns, ordered by ``order``
+(unique and non-null within a sequence). A global window over a sequence
+would put the whole sequence into one task, and one sequence may hold a
+large share of all rows. Instead rows are cut into order-preserving buckets
+(``order div width``, or a bucket column the caller supplies, such as the
+file split a line was read from) and everything is computed in one sorted
+pass per bucket, in parallel:
+
+* a window per bucket marks local run starts and gives every row its
+  bucket's first and last value;
+* hash aggregates on the already partitioned rows fold rows into local runs
+  and local runs into one summary row per bucket;
+* only that small per-bucket table is ordered per sequence, to link each
+  bucket to the previous non-empty one: the first local run of a bucket
+  continues the previous bucket's last run when their values are equal.
+
+Rows are keyed by two non-nullable surrogate columns, ``_seq`` (a struct of
+the sequence columns, so a null sequence value is a sequence of its own) and
+``_b`` (the bucket); later steps keyed the same way reuse the partitioning.
 """
 
 from __future__ import annotations
@@ -17,67 +29,89 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
-
-
-def _bucketed(df: DataFrame, order: str, bucket: str | None, width: int) -> tuple[DataFrame, str]:
-    if bucket is not None:
-        return df, bucket
-    return df.withColumn("_bucket", F.floor(F.col(order) / F.lit(width))), "_bucket"
-
-
-def with_previous(df: DataFrame, seq: Sequence[str], order: str, carry: Sequence[str],
-                  bucket: str | None = None, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``has_prev`` and ``prev_<c>`` for every ``c`` in ``carry``: the values of
-    the previous row of the same sequence (by ``order``), across buckets.
-
-    ``order`` must be unique within a sequence.
-    """
-    seq = list(seq)
-    df, b = _bucketed(df, order, bucket, width)
-    w = Window.partitionBy(*seq, b).orderBy(order)
-    rows = df.withColumn("_rn", F.row_number().over(w))
-    for c in carry:
-        rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
-
-    last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(order))
-    summary = rows.groupBy(*seq, b).agg(last.alias("_last"))
-    wb = Window.partitionBy(*seq).orderBy(b)
-    summary = (summary.withColumn("_prev_last", F.lag("_last").over(wb))
-                      .withColumn("_prev_exists", F.lag(F.lit(True)).over(wb))
-                      .drop("_last"))
-    joined = rows.join(summary, on=seq + [b], how="left")
-    first = F.col("_rn") == 1
-    out = joined.withColumn(
-        "has_prev", F.when(first, F.coalesce(F.col("_prev_exists"), F.lit(False))).otherwise(True))
-    for c in carry:
-        out = out.withColumn(f"prev_{c}",
-                             F.when(first, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}")))
-    drop = ["_rn", "_prev_last", "_prev_exists"] + [f"_lag_{c}" for c in carry]
-    if bucket is None:
-        drop.append("_bucket")
-    return out.drop(*drop)
-
-
-def run_starts(df: DataFrame, seq: Sequence[str], order: str, value: str,
-               bucket: str | None = None, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``is_start``: the row begins a run (first row of its sequence, or
-    a value different from the previous row's, null-safely)."""
-    prev = with_previous(df, seq, order, [value], bucket, width)
-    start = ~F.col("has_prev") | ~F.col(f"prev_{value}").eqNullSafe(F.col(value))
-    return prev.withColumn("is_start", start).drop("has_prev", f"prev_{value}")
+KEYS = ["_seq", "_b"]
+
+
+def _unique(cols):
+    out = []
+    for c in cols:
+        if c not in out:
+            out.append(c)
+    return out
+
+
+def _keyed(df: DataFrame, seq: Sequence[str], order: str, columns: Sequence[str],
+           bucket: str | None, width: int) -> DataFrame:
+    """Needed columns plus the surrogate keys ``_seq`` and ``_b``."""
+    cols = _unique([order] + list(columns) + ([bucket] if bucket else []))
+    b = F.col(bucket) if bucket else F.floor(F.col(order) / F.lit(width))
+    return df.select(*cols,
+                     F.struct(*[F.col(c) for c in seq]).alias("_seq"),
+                     F.coalesce(b.cast("bigint"), F.lit(-1).cast("bigint")).alias("_b"))
+
+
+def _seq_columns(seq: Sequence[str]):
+    return [F.col("_seq")[c].alias(c) for c in seq]
+
+
+def _marked(df, seq, order, value, bucket, width, distinct_rows: bool,
+            bucket_ends: bool = True) -> DataFrame:
+    """Keyed rows with ``_start`` (a local run start: first row of its bucket or a
+    value different from the previous row's, null-safely) and, with
+    ``bucket_ends``, ``_bfirst`` and ``_blast`` (first and last value of the
+    bucket)."""
+    keyed = _keyed(df, seq, order, [value], bucket, width)
+    if distinct_rows:
+        keyed = keyed.repartition(*KEYS).distinct()
+    w = Window.partitionBy(*KEYS).orderBy(order)
+    v = F.col(value)
+    cols = [((F.row_number().over(w) == 1) | ~F.lag(v).over(w).eqNullSafe(v)).alias("_start")]
+    if bucket_ends:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cols += [F.first(v).over(whole).alias("_bfirst"), F.last(v).over(whole).alias("_blast")]
+    return keyed.select("*", *cols)
+
+
+def _link_buckets(per_bucket: DataFrame) -> DataFrame:
+    """On one row per bucket (``_bfirst``, ``_blast``, ``n_local``, ``last_start``):
+    ``_cont`` (the bucket's first local run continues the previous bucket's
+    last run) and ``_carried`` (start of the run open at the end of the
+    previous bucket)."""
+    wb = Window.partitionBy("_seq").orderBy("_b")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    cont = F.lag(F.lit(True)).over(wb).isNotNull() & F.lag("_blast").over(wb).eqNullSafe(F.col("_bfirst"))
+    linked = per_bucket.withColumn("_cont", cont)
+    if "last_start" in per_bucket.columns:
+        own = F.when(F.col("_cont") & (F.col("n_local") == 1), F.lit(None)).otherwise(F.col("last_start"))
+        linked = (linked.withColumn("_own", own)
+                        .withColumn("_carried", F.last("_own", ignorenulls=True).over(before))
+                        .drop("_own"))
+    return linked
 
 
 def count_runs(df: DataFrame, seq: Sequence[str], order: str, value: str,
                per_sequence: bool = False, bucket: str | None = None,
-               width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+               width: int = DEFAULT_BUCKET_WIDTH, distinct_rows: bool = False) -> DataFrame:
     """Number of maximal runs of equal consecutive values (null is a value).
 
     Runs never span sequences. With ``per_sequence`` one row per sequence,
-    else one row with the total (0 for no rows).
+    else one row with the total (0 for no rows). ``distinct_rows`` first
+    drops rows that repeat (sequence, order, value), inside the bucket shuffle.
+    The count is the local run starts of every bucket minus the buckets whose
+    first run continues the previous bucket's last run.
     """
-    starts = run_starts(df, seq, order, value, bucket, width)
-    n = F.count_if(F.col("is_start")).alias("run_count")
-    return starts.groupBy(*seq).agg(n) if per_sequence else starts.agg(n)
+    marked = _marked(df, seq, order, value, bucket, width, distinct_rows, bucket_ends=False)
+    # The window leaves rows sorted by bucket and order, so this aggregate
+    # streams over them without another sort or shuffle.
+    per_bucket = (marked.groupBy(*KEYS)
+                        .agg(F.count_if("_start").alias("n_local"),
+                             F.min_by(value, order).alias("_bfirst"),
+                             F.max_by(value, order).alias("_blast")))
+    linked = _link_buckets(per_bucket)
+    n = (F.sum("n_local") - F.count_if("_cont")).alias("run_count")
+    if per_sequence:
+        return linked.groupBy("_seq").agg(n).select(*_seq_columns(seq), "run_count")
+    return linked.agg(F.coalesce(n, F.lit(0).cast("bigint")).alias("run_count"))
 
 
 def run_segments(df: DataFrame, seq: Sequence[str], order: str, value: str,
@@ -85,43 +119,49 @@ def run_segments(df: DataFrame, seq: Sequence[str], order: str, value: str,
     """Run-length encoding: one row per run with ``start``, ``end`` (orders of its
     first and last row), ``value`` and ``run_length``.
 
-    Rows are first folded into runs local to a bucket. A run that crosses
-    buckets continues in the first local run of later buckets; its start is
-    carried forward over the (small) per-bucket summary.
+    Rows fold into runs local to a bucket, in the bucket's partition. A run
+    that crosses buckets continues in the first local run of later buckets;
+    its start is carried forward over the per-bucket table and the pieces
+    are merged by run start. The rows are shuffled once; the per-bucket
+    table and the join back reuse that shuffle.
     """
-    seq = list(seq)
-    df, b = _bucketed(df, order, bucket, width)
-    starts = run_starts(df, seq, order, value, bucket=b)
-    w = Window.partitionBy(*seq, b).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = (starts.withColumn("_idx", F.sum(F.col("is_start").cast("int")).over(w))
-                   .groupBy(*seq, b, "_idx")
+    marked = _marked(df, seq, order, value, bucket, width, False, bucket_ends=True)
+    w = Window.partitionBy(*KEYS).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = (marked.withColumn("_idx", F.sum(F.col("_start").cast("int")).over(w))
+                   .groupBy(*KEYS, "_idx", value, "_bfirst", "_blast")
                    .agg(F.min(order).alias("start"), F.max(order).alias("end"),
-                        F.count("*").alias("run_length"), F.any_value(value).alias(value)))
-    per_bucket = (local.where(F.col("_idx") > 0).groupBy(*seq, b)
-                       .agg(F.max("start").alias("_last_start")))
-    all_buckets = local.select(*seq, b).distinct()
-    chain = all_buckets.join(per_bucket, on=seq + [b], how="left")
-    wb = Window.partitionBy(*seq).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    chain = chain.withColumn("_carried", F.last("_last_start", ignorenulls=True).over(wb))
-    located = (local.join(chain.select(*seq, b, "_carried"), on=seq + [b], how="left")
-                    .withColumn("_run", F.when(F.col("_idx") == 0, F.col("_carried"))
-                                         .otherwise(F.col("start"))))
-    return (located.groupBy(*seq, "_run")
+                        F.count("*").alias("run_length")))
+    per_bucket = (local.groupBy(*KEYS, "_bfirst", "_blast")
+                       .agg(F.count("*").alias("n_local"), F.max("start").alias("last_start")))
+    linked = _link_buckets(per_bucket).select(*KEYS, "_cont", "_carried")
+    located = (local.join(linked, on=KEYS, how="left")
+                    .withColumn("_run", F.when((F.col("_idx") == 1) & F.col("_cont"),
+                                               F.col("_carried")).otherwise(F.col("start"))))
+    runs = (located.groupBy("_seq", "_run", value)
                    .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                        F.sum("run_length").alias("run_length"),
-                        F.any_value(value).alias(value))
-                   .drop("_run"))
+                        F.sum("run_length").alias("run_length")))
+    return runs.select(*_seq_columns(seq), "start", "end", value, "run_length")
 
 
 def gaps(df: DataFrame, seq: Sequence[str], order: str,
          width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Missing ranges between consecutive distinct integer ``order`` values:
-    ``gap_start``, ``gap_end`` and ``n_missing`` per pair a < b with b > a + 1."""
-    distinct = df.select(*seq, order).distinct()
-    prev = with_previous(distinct, seq, order, [order], width=width)
-    p = F.col(f"prev_{order}")
-    return (prev.where(F.col("has_prev") & (F.col(order) > p + 1))
-                .select(*seq, (p + 1).alias("gap_start"), (F.col(order) - 1).alias("gap_end"),
-                        (F.col(order) - p - 1).alias("n_missing")))
-
+    ``gap_start``, ``gap_end`` and ``n_missing`` per pair a < b with b > a + 1.
 
+    Pairs inside a bucket come from a window per bucket; pairs across buckets
+    from the (small) table of each bucket's lowest and highest value.
+    """
+    keyed = _keyed(df, seq, order, [], None, width).repartition(*KEYS).distinct()
+    w = Window.partitionBy(*KEYS).orderBy(order)
+    o = F.col(order)
+    inside = (keyed.withColumn("_prev", F.lag(o).over(w))
+                   .where(o > F.col("_prev") + 1)
+                   .select("_seq", F.col("_prev").alias("a"), o.alias("b")))
+    wb = Window.partitionBy("_seq").orderBy("_b")
+    across = (keyed.groupBy(*KEYS).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+                   .withColumn("_prev_hi", F.lag("_hi").over(wb))
+                   .where(F.col("_lo") > F.col("_prev_hi") + 1)
+                   .select("_seq", F.col("_prev_hi").alias("a"), F.col("_lo").alias("b")))
+    pairs = inside.unionByName(across)
+    return pairs.select(*_seq_columns(seq), (F.col("a") + 1).alias("gap_start"),
+                        (F.col("b") - 1).alias("gap_end"), (F.col("b") - F.col("a") - 1).alias("n_missing"))
