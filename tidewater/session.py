@@ -58,4 +58,10 @@ def cut_lineage(df, spark: SparkSession | None = None):
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs the plan again after the eager count; keeping
+    # the rows for that one write saves computing them twice.
+    kept = df.persist()
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
