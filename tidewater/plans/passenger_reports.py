@@ -273,3 +273,25 @@ GENDER_BASELINE_PREDICTIONS_SQL = (f"SELECT DISTINCT PassengerId, ({_GENDER_RULE
                                    "FROM passengers")
 GENDER_CLASS_BASELINE_PREDICTIONS_SQL = (
     f"SELECT DISTINCT PassengerId, ({_GENDER_CLASS_RULE})::INT AS Survived FROM passengers")
+# Travel groups by label propagation in a keyed recursive query: each round
+# passes the smallest label of a changed passenger to its tokens and on to the
+# tokens' passengers, keeping a label only when it is smaller.
+TICKET_CABIN_GROUPS_SQL = """
+WITH RECURSIVE
+p AS (SELECT DISTINCT PassengerId AS id, Ticket, Cabin FROM passengers),
+tok AS (SELECT id, 'T:' || Ticket AS t FROM p WHERE Ticket IS NOT NULL
+        UNION SELECT id, 'C:' || c FROM (SELECT id, unnest(string_split(Cabin, ' ')) AS c FROM p
+                                         WHERE Cabin IS NOT NULL) WHERE regexp_matches(c, '[0-9]')),
+lab(id, label) USING KEY (id) AS (
+  SELECT id, id FROM p
+  UNION
+  SELECT t1.id, min(tl.label) AS label
+  FROM (SELECT t2.t, min(w.label) AS label FROM lab w JOIN tok t2 ON t2.id = w.id GROUP BY t2.t) tl
+  JOIN tok t1 ON t1.t = tl.t
+  JOIN recurring.lab cur ON cur.id = t1.id
+  GROUP BY t1.id
+  HAVING min(tl.label) < min(cur.label)
+)
+SELECT id AS PassengerId, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size
+FROM lab
+"""
