@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tidewater.sources.csv_text import (parse_csv_lines, positional_columns, read_csv,
                                         write_csv)
 from tidewater.sources.json_text import json_scan, staff_bad_records
@@ -81,3 +83,16 @@ def test_json_fields_and_reasons(spark):
                     5: ("Di", None), 9: ("Fa", 7)}
     bad = {r.line_no: r.reason for r in staff_bad_records(df).collect()}
     assert bad == {3: "bad_salary", 4: "no_name", 5: "bad_salary", 6: "not_json", 10: "not_json"}
+
+
+def test_line_parser_reads_what_the_writer_writes(spark, tmp_dir):
+    # Made-up values with commas, quotes, spaces and non-ASCII text.
+    values = ['plain', 'a,b', 'say "hi"', ' both ', '"', ',', 'Ωmega, "x"', 'é😀']
+    rows = [(i, v, values[-1 - i]) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id bigint, a string, b string")
+    write_csv(df, tmp_dir)
+    lines = (spark.read.text(tmp_dir)
+             .select(F.lit("f").alias("file_name"), F.monotonically_increasing_id().alias("line_no"),
+                     F.col("value").alias("line")))
+    parsed = parse_csv_lines(lines, [("id", "bigint"), ("a", "string"), ("b", "string")], header=True)
+    assert sorted(tuple(r)[2:] for r in parsed.collect()) == sorted(rows)

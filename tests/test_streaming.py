@@ -29,7 +29,7 @@ def _records(n=60, seed=3):
         value = None if i % 17 == 0 else f"value-{i}"
         ts = T0 + datetime.timedelta(seconds=30 * i - (7200 if i % 13 == 0 else 0))
         rows.append((topic, i % 2, i // 2, key, value, ts))
-    rows += [rows[5], rows[20], rows[33]]
+    rows += [rows[i] for i in (5, 20, 33) if i < n]
     return rows
 
 
@@ -154,3 +154,19 @@ def test_manifest_ingest_matches_batch_load(spark, tmp_dir, sf001):
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert os.path.isdir(f"{tmp_dir}/bad")
+
+
+def test_default_two_second_trigger_processes_arrivals(spark, tmp_dir):
+    rows = _records(20)
+    assert len(rows) == 21
+    _drop(spark, rows, f"{tmp_dir}/in/0")
+    stream = read_record_stream(spark, f"{tmp_dir}/in/*")
+    q = J.start_micro_batch(stream, f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    try:
+        q.processAllAvailable()
+        _drop(spark, rows[:5], f"{tmp_dir}/in/1")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert q.lastProgress is not None
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == 26
