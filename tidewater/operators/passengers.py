@@ -142,3 +142,16 @@ def survival_by_title(df: DataFrame) -> DataFrame:
                 F.avg("Age").alias("avg_age")))
     return out.withColumn("survival_rate",
                           F.try_divide(F.col("n_survived"), F.col("n_labeled")).cast("double"))
+
+
+def cabin_decks(df: DataFrame) -> DataFrame:
+    """Passengers, fares present and mean fare per cabin deck (the letter that
+    starts a cabin token); a passenger with cabins on several decks counts
+    once on each."""
+    people = distinct_passengers(df, ["Cabin", "Fare"]).where(F.col("Cabin").isNotNull())
+    decks = F.array_distinct(F.filter(F.transform(F.split("Cabin", " "), lambda c: F.substring(c, 1, 1)),
+                                      lambda d: d != ""))
+    return (people.select("PassengerId", "Fare", F.explode(decks).alias("deck"))
+                  .groupBy("deck")
+                  .agg(F.count("*").alias("n_passengers"), F.count("Fare").alias("n_fares"),
+                       F.avg("Fare").alias("avg_fare")))

@@ -188,6 +188,11 @@ def survival_by_title(spark, root):
     return P.survival_by_title(passengers(spark, root))
 
 
+def cabin_decks(spark, root):
+    """Passengers and mean fare per cabin deck."""
+    return P.cabin_decks(passengers(spark, root))
+
+
 def ticket_cabin_groups(spark, root):
     from tidewater.operators.groups import ticket_cabin_groups as groups
     return groups(passengers(spark, root))
@@ -273,6 +278,11 @@ GENDER_BASELINE_PREDICTIONS_SQL = (f"SELECT DISTINCT PassengerId, ({_GENDER_RULE
                                    "FROM passengers")
 GENDER_CLASS_BASELINE_PREDICTIONS_SQL = (
     f"SELECT DISTINCT PassengerId, ({_GENDER_CLASS_RULE})::INT AS Survived FROM passengers")
+CABIN_DECKS_SQL = (
+    "SELECT deck, count(*) AS n_passengers, count(Fare) AS n_fares, avg(Fare) AS avg_fare FROM ("
+    "SELECT DISTINCT PassengerId, Fare, d[1] AS deck FROM (SELECT PassengerId, Fare, "
+    "unnest(string_split(Cabin, ' ')) AS d FROM (SELECT DISTINCT PassengerId, Cabin, Fare "
+    "FROM passengers) WHERE Cabin IS NOT NULL) WHERE d <> '') GROUP BY 1")
 # Travel groups by label propagation in a keyed recursive query: each round
 # passes the smallest label of a changed passenger to its tokens and on to the
 # tokens' passengers, keeping a label only when it is smaller.
