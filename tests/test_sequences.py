@@ -7,7 +7,7 @@ import itertools
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidewater.operators.sequences import count_runs, gaps, run_segments
+from tidewater.operators.sequences import count_runs, gaps, run_segments, transitions
 
 SCHEMA = "f string, pos bigint, v string"
 
@@ -55,6 +55,22 @@ def test_segments_equal_brute_force(spark, seqs, width):
     assert total == len(want)
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.dictionaries(st.sampled_from(["f1", "f2"]),
+                       st.lists(st.sampled_from(["A", "B", None]), min_size=1, max_size=30),
+                       min_size=1),
+       st.integers(1, 7))
+def test_transitions_equal_brute_force(spark, seqs, width):
+    want = {}
+    for vals in seqs.values():
+        runs = [k for k, _ in itertools.groupby(vals)]
+        for a, b in zip(runs, runs[1:]):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    got = {(r.from_value, r.to_value): r.n_transitions
+           for r in transitions(_df(spark, seqs), ["f"], "pos", "v", width=width).collect()}
+    assert got == want
+
+
 def test_gaps_between_distinct_offsets(spark):
     df = spark.createDataFrame([("t", 0, o) for o in [5, 6, 6, 9, 10, 14, 3]],
                                "topic string, partition int, offset bigint")

@@ -55,17 +55,21 @@ def _seq_columns(seq: Sequence[str]):
 
 
 def _marked(df, seq, order, value, bucket, width, distinct_rows: bool,
-            bucket_ends: bool = True) -> DataFrame:
+            bucket_ends: bool = True, keep_prev: bool = False) -> DataFrame:
     """Keyed rows with ``_start`` (a local run start: first row of its bucket or a
     value different from the previous row's, null-safely) and, with
     ``bucket_ends``, ``_bfirst`` and ``_blast`` (first and last value of the
-    bucket)."""
+    bucket); with ``keep_prev``, ``_first`` (first row of its bucket) and
+    ``_prev`` (the previous row's value in the bucket)."""
     keyed = _keyed(df, seq, order, [value], bucket, width)
     if distinct_rows:
         keyed = keyed.repartition(*KEYS).distinct()
     w = Window.partitionBy(*KEYS).orderBy(order)
     v = F.col(value)
-    cols = [((F.row_number().over(w) == 1) | ~F.lag(v).over(w).eqNullSafe(v)).alias("_start")]
+    first = F.row_number().over(w) == 1
+    cols = [(first | ~F.lag(v).over(w).eqNullSafe(v)).alias("_start")]
+    if keep_prev:
+        cols += [first.alias("_first"), F.lag(v).over(w).alias("_prev")]
     if bucket_ends:
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         cols += [F.first(v).over(whole).alias("_bfirst"), F.last(v).over(whole).alias("_blast")]
@@ -101,19 +105,48 @@ def count_runs(df: DataFrame, seq: Sequence[str], order: str, value: str,
     first run continues the previous bucket's last run.
     """
     marked = _marked(df, seq, order, value, bucket, width, distinct_rows, bucket_ends=False)
-    # The window leaves rows sorted by bucket and order, so this aggregate
-    # streams over them without another sort or shuffle.
-    per_bucket = (marked.groupBy(*KEYS)
-                        .agg(F.count_if("_start").alias("n_local"),
-                             F.min_by(value, order).alias("_bfirst"),
-                             F.max_by(value, order).alias("_blast")))
-    linked = _link_buckets(per_bucket)
+    linked = _link_buckets(_bucket_ends(marked, order, value))
     n = (F.sum("n_local") - F.count_if("_cont")).alias("run_count")
     if per_sequence:
         return linked.groupBy("_seq").agg(n).select(*_seq_columns(seq), "run_count")
     return linked.agg(F.coalesce(n, F.lit(0).cast("bigint")).alias("run_count"))
 
 
+def _bucket_ends(marked: DataFrame, order: str, value: str) -> DataFrame:
+    """One row per bucket: local starts and first and last value. The window
+    leaves rows sorted by bucket and order, so this aggregate streams over
+    them without another sort or shuffle."""
+    return (marked.groupBy(*KEYS)
+                  .agg(F.count_if("_start").alias("n_local"),
+                       F.min_by(value, order).alias("_bfirst"),
+                       F.max_by(value, order).alias("_blast")))
+
+
+def transitions(df: DataFrame, seq: Sequence[str], order: str, value: str,
+                bucket: str | None = None, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """How often a run of ``from_value`` is directly followed by a run of
+    ``to_value`` (null is a value), over all sequences.
+
+    A transition sits at every run start that has a previous row. Inside a
+    bucket the previous row comes from the window; at a bucket's first row it
+    is the previous bucket's last value, from the per-bucket table.
+    """
+    marked = _marked(df, seq, order, value, bucket, width, False, bucket_ends=False,
+                     keep_prev=True)
+    inside = (marked.where(F.col("_start") & ~F.col("_first"))
+                    .groupBy(F.col("_prev").alias("from_value"), F.col(value).alias("to_value"))
+                    .agg(F.count("*").alias("n")))
+    wb = Window.partitionBy("_seq").orderBy("_b")
+    ends = _bucket_ends(marked, order, value)
+    across = (ends.withColumn("_has_prev", F.lag(F.lit(True)).over(wb).isNotNull())
+                  .withColumn("from_value", F.lag("_blast").over(wb))
+                  .where(F.col("_has_prev") & ~F.col("from_value").eqNullSafe(F.col("_bfirst")))
+                  .groupBy("from_value", F.col("_bfirst").alias("to_value"))
+                  .agg(F.count("*").alias("n")))
+    return (inside.unionByName(across).groupBy("from_value", "to_value")
+                  .agg(F.sum("n").alias("n_transitions")))
+
+
 def run_segments(df: DataFrame, seq: Sequence[str], order: str, value: str,
                  bucket: str | None = None, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Run-length encoding: one row per run with ``start``, ``end`` (orders of its

@@ -49,6 +49,11 @@ def longest_runs(spark, root, k: int = 100):
                       "run_length")
 
 
+def run_transitions(spark, root):
+    """How often a run of one value is directly followed by a run of another."""
+    return Q.transitions(sequence_lines(spark, root), SEQ, "line_no", "value")
+
+
 def sequence_payload(spark, root):
     return sequence_lines(spark, root).select("file_name", "line_no",
                                               payload("line_no").alias("value"))
@@ -71,4 +76,9 @@ LONGEST_RUNS_SQL = (
     "SELECT row_number() OVER (ORDER BY run_length DESC, file_name, start_line)::INT AS rank, "
     f"file_name, start_line, value, run_length FROM {_SEGMENTS} "
     "ORDER BY run_length DESC, file_name, start_line LIMIT 100")
+RUN_TRANSITIONS_SQL = (
+    "SELECT prev AS from_value, value AS to_value, count(*) AS n_transitions FROM ("
+    "SELECT *, lag(value) OVER w AS prev FROM sequence_lines "
+    "WINDOW w AS (PARTITION BY file_name ORDER BY line_no) QUALIFY row_number() OVER w > 1 "
+    "AND value IS DISTINCT FROM lag(value) OVER w) GROUP BY 1, 2")
 SEQUENCE_PAYLOAD_SQL = "SELECT file_name, line_no, 'value-' || line_no AS value FROM sequence_lines"
