@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,7 +58,9 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     partially applied before the shuffle, where keeping the first row per
     key would need a sort-based aggregate for string columns.
     """
-    assert set(keys) <= set(df.columns), f"{keys} not all in {df.columns}"
+    missing = set(keys) - set(df.columns)
+    if missing:
+        raise ValueError(f"key columns {sorted(missing)} are not in {df.columns}")
     return df.distinct()
 
 
@@ -67,7 +69,6 @@ def top_k(df: DataFrame, k: int, order: Sequence, rank_col: str = "rank") -> Dat
 
     The limit runs as a distributed top-k; only ``k`` rows are ranked.
     """
-    from pyspark.sql import Window
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -80,7 +81,6 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order: Sequence
     before the shuffle, so a group holding most rows sends at most ``k`` rows
     per task across the network.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
               .where(F.col(rank_col) <= k)
