@@ -139,18 +139,21 @@ _NULL_SENTINEL = "\u0000"
 
 def read_csv(spark: SparkSession, path: str, header: bool = True,
              schema: T.StructType | str | None = None, infer_schema: bool = False,
-             keep_empty_strings: bool = True, **options) -> DataFrame:
+             keep_empty_strings: bool = True, multi_line: bool = False,
+             **options) -> DataFrame:
     """Read CSV files with RFC 4180 quoting and untrimmed fields.
 
     An unquoted empty field is null; with ``keep_empty_strings`` a quoted
     empty field ("") is an empty string, as :func:`write_csv` writes it.
     Give a ``schema`` where possible; inference costs an extra pass over the
-    data. Adds ``file_name``, the path of the file each row came from.
+    data. ``multi_line`` allows line breaks inside quoted fields, at the cost
+    of reading each file in one task instead of in splits. Adds
+    ``file_name``, the path of the file each row came from.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("header", header)
     if keep_empty_strings:
         reader = reader.option("nullValue", _NULL_SENTINEL)
-    reader = reader.option("multiLine", "true").options(**options)
+    reader = reader.option("multiLine", str(multi_line).lower()).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     else:
