@@ -7,7 +7,8 @@ import itertools
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidewater.operators.sequences import count_runs, gaps, run_segments, transitions
+from tidewater.operators.sequences import (count_runs, gaps, run_segments, running_max_before,
+                                          transitions)
 
 SCHEMA = "f string, pos bigint, v string"
 
@@ -76,3 +77,19 @@ def test_gaps_between_distinct_offsets(spark):
                                "topic string, partition int, offset bigint")
     got = sorted(tuple(r) for r in gaps(df, ["topic", "partition"], "offset", width=4).collect())
     assert got == [("t", 0, 4, 4, 1), ("t", 0, 7, 8, 2), ("t", 0, 11, 13, 3)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.dictionaries(st.sampled_from(["p", "q"]),
+                       st.lists(st.integers(0, 50), min_size=1, max_size=30), min_size=1),
+       st.integers(1, 6))
+def test_running_max_before_equals_brute_force(spark, seqs, width):
+    rows = [(f, i * 3, x) for f, xs in seqs.items() for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, "f string, pos bigint, x bigint")
+    got = {(r.f, r.pos): r.max_before
+           for r in running_max_before(df, ["f"], "pos", "x", width=width).collect()}
+    want = {}
+    for f, xs in seqs.items():
+        for i in range(len(xs)):
+            want[(f, i * 3)] = max(xs[:i]) if i else None
+    assert got == want

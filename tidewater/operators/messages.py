@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.payloads import epoch_millis, payload_number
 from tidewater.operators.relational import one_row_per_key
-from tidewater.operators.sequences import count_runs, gaps
+from tidewater.operators.sequences import count_runs, gaps, running_max_before
 
 RECORD_KEY = ["topic", "partition", "offset"]
 CLOCK_TOPICS = ["ingest.clock-a", "ingest.clock-b"]
@@ -99,3 +99,25 @@ def key_runs(df: DataFrame) -> DataFrame:
     partition, in offset order, redeliveries counted once."""
     return count_runs(df, ["topic", "partition"], "offset", "key", per_sequence=True,
                       distinct_rows=True)
+
+
+def late_records(df: DataFrame, bound_ms: int = 300000) -> DataFrame:
+    """Late records per topic partition.
+
+    A record's lateness is how far its timestamp trails the latest timestamp
+    of any record with a smaller offset in the same partition, in whole
+    milliseconds (0 if it does not trail). It is late when the lateness exceeds ``bound_ms``. Per topic
+    partition: distinct records, late records and the largest lateness in
+    milliseconds. Redeliveries count once.
+    """
+    rows = running_max_before(df.select(*RECORD_KEY, "ts"), ["topic", "partition"], "offset",
+                              "ts", distinct_rows=True)
+    trail_us = F.unix_micros("max_before") - F.unix_micros("ts")
+    lateness = F.greatest(F.lit(0).cast("bigint"),
+                          F.coalesce(F.floor(trail_us / F.lit(1000)).cast("bigint"),
+                                     F.lit(0).cast("bigint")))
+    return (rows.withColumn("_late_ms", lateness)
+                .groupBy("topic", "partition")
+                .agg(F.count("*").alias("n_records"),
+                     F.count_if(F.col("_late_ms") > bound_ms).alias("n_late"),
+                     F.max("_late_ms").alias("max_lateness_ms")))

@@ -176,6 +176,28 @@ def run_segments(df: DataFrame, seq: Sequence[str], order: str, value: str,
     return runs.select(*_seq_columns(seq), "start", "end", value, "run_length")
 
 
+def running_max_before(df: DataFrame, seq: Sequence[str], order: str, col: str,
+                       width: int = DEFAULT_BUCKET_WIDTH, distinct_rows: bool = False) -> DataFrame:
+    """Rows with ``max_before``: the largest ``col`` among earlier rows of the
+    same sequence (null for the first row).
+
+    Within a bucket a running window gives the maximum so far; the maximum of
+    all earlier buckets comes from a prefix over the per-bucket maxima (one
+    row per bucket, computed by a hash aggregate).
+    """
+    keyed = _keyed(df, seq, order, [col], None, width)
+    if distinct_rows:
+        keyed = keyed.repartition(*KEYS).distinct()
+    w = Window.partitionBy(*KEYS).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = keyed.withColumn("_inside", F.max(col).over(w))
+    wb = Window.partitionBy("_seq").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (keyed.groupBy(*KEYS).agg(F.max(col).alias("_bmax"))
+                    .select(*KEYS, F.max("_bmax").over(wb).alias("_earlier")))
+    out = rows.join(earlier, on=KEYS, how="left")
+    return out.select(*_seq_columns(seq), order, col,
+                      F.greatest("_inside", "_earlier").alias("max_before"))
+
+
 def gaps(df: DataFrame, seq: Sequence[str], order: str,
          width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Missing ranges between consecutive distinct integer ``order`` values:
