@@ -1,0 +1 @@
+"""Reports and jobs, one function of ``(spark, tables_folder)`` each."""
