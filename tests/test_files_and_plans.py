@@ -81,3 +81,24 @@ def test_deduplicating_reports_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<PassengerId:bigint,Name:string,Fare:double,Embarked:string>" in plan
     plan = _plan(PR.fare_stats_by_class(spark, sf001))
     assert "ReadSchema: struct<PassengerId:bigint,Pclass:int,Fare:double>" in plan
+
+
+def test_listing_many_folders_is_complete(spark, tmp_dir):
+    # More top-level folders than Spark's threshold for listing in a job.
+    want = {}
+    for i in range(40):
+        for j in range(2):
+            rel = f"v{i:02d}/d{j}/f{i}_{j}.txt"
+            _touch(tmp_dir, rel, i + j + 1)
+            want[rel] = i + j + 1
+    _touch(tmp_dir, "top.txt", 3)
+    want["top.txt"] = 3
+    got = {r.path: r.length for r in list_files(spark, tmp_dir).collect()}
+    assert got == want
+
+
+def test_command_line_lists_every_report():
+    from tidewater.__main__ import reports
+    names = set(reports())
+    assert {"family_members", "run_count", "file_tree", "manifest_load", "late_records"} <= names
+    assert "load" not in names and "passengers" not in names
