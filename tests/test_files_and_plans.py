@@ -102,3 +102,13 @@ def test_command_line_lists_every_report():
     names = set(reports())
     assert {"family_members", "run_count", "file_tree", "manifest_load", "late_records"} <= names
     assert "load" not in names and "passengers" not in names
+
+
+def test_parsers_run_once_per_line(spark, sf001):
+    from tidewater.plans import manifest_jobs as MJ
+    from tidewater.plans import staff_jobs as SJ
+    plan = _plan(MJ.manifest_bad_lines(spark, sf001))
+    assert plan.count("from_csv(") == 1
+    plan = _plan(SJ.json_scan(spark, sf001))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("parseJson" in line for line in filters)

@@ -34,6 +34,19 @@ def count_matching(df: DataFrame, column: str, values: Mapping[str, object]) ->
                     for alias, v in values.items()])
 
 
+def select_where(df: DataFrame, condition, columns: Sequence[str]) -> DataFrame:
+    """``df.where(condition).select(*columns)``, evaluated in one projection.
+
+    When the condition and the columns share an expensive expression (a
+    parser), a plain filter is pushed below the projection with that
+    expression substituted, and the expression runs twice per row. Emitting
+    each row as a zero- or one-element array keeps the test next to the
+    columns, so shared work is done once.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.filter(F.array(F.when(condition, row)), lambda r: r.isNotNull())))
+
+
 def fare_order(df: DataFrame, fare: str = "Fare", tie: str = "PassengerId") -> DataFrame:
     """All rows, highest ``fare`` first, nulls last, ties by ``tie`` ascending."""
     return df.orderBy(F.col(fare).desc_nulls_last(), F.col(tie).asc_nulls_last())

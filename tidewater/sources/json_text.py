@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.common import as_col
+from tidewater.operators.relational import select_where
 
 _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")
 
@@ -64,8 +65,7 @@ def json_scan(lines: DataFrame, file_col: str = "file_name", line_no_col: str =
     number "salary" (else null). Other keys are ignored.
     """
     df = staff_records(lines, line_col)
-    return (df.where(F.col("_json").isNotNull())
-              .select(file_col, line_no_col, "name", "salary"))
+    return select_where(df, F.col("_json").isNotNull(), [file_col, line_no_col, "name", "salary"])
 
 
 def staff_bad_records(lines: DataFrame, file_col: str = "file_name",
@@ -76,8 +76,8 @@ def staff_bad_records(lines: DataFrame, file_col: str = "file_name",
     reason = (F.when(F.col("_json").isNull(), "not_json")
                .when(F.col("name").isNull(), "no_name")
                .when(F.col("salary").isNull(), "bad_salary"))
-    return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
-              .select(file_col, line_no_col, line_col, "reason"))
+    df = df.withColumn("reason", reason)
+    return select_where(df, F.col("reason").isNotNull(), [file_col, line_no_col, line_col, "reason"])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
