@@ -105,9 +105,10 @@ def test_command_line_lists_every_report():
 
 
 def test_parsers_run_once_per_line(spark, sf001):
-    from tidewater.plans import manifest_jobs as MJ
+    from tidewater.operators.manifest import manifest_bad_lines
     from tidewater.plans import staff_jobs as SJ
-    plan = _plan(MJ.manifest_bad_lines(spark, sf001))
+    lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
+    plan = _plan(manifest_bad_lines(lines))
     assert plan.count("from_csv(") == 1
     plan = _plan(SJ.json_scan(spark, sf001))
     filters = [line for line in plan.splitlines() if "Filter" in line]
