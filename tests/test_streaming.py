@@ -170,3 +170,12 @@ def test_default_two_second_trigger_processes_arrivals(spark, tmp_dir):
         q.stop()
     assert q.lastProgress is not None
     assert spark.read.parquet(f"{tmp_dir}/out").count() == 26
+
+
+def test_dedup_with_lateness_bound(spark, tmp_dir):
+    rows = _records()
+    stream = lambda: read_record_stream(spark, f"{tmp_dir}/in/*", max_files_per_trigger=1)
+    _three_runs(spark, tmp_dir, rows, lambda: J.start_dedup(
+        stream(), f"{tmp_dir}/out", f"{tmp_dir}/ck", NOW, max_lateness="6 hours"))
+    got = spark.read.parquet(f"{tmp_dir}/out").collect()
+    assert sorted(tuple(r)[:3] for r in got) == sorted({r[:3] for r in rows})
