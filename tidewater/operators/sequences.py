@@ -154,19 +154,23 @@ def run_segments(df: DataFrame, seq: Sequence[str], order: str, value: str,
 
     Rows fold into runs local to a bucket, in the bucket's partition. A run
     that crosses buckets continues in the first local run of later buckets;
-    its start is carried forward over the per-bucket table and the pieces
-    are merged by run start. The rows are shuffled once; the per-bucket
-    table and the join back reuse that shuffle.
+    its start is carried forward over the per-bucket table (taken from the
+    sorted window output by a streaming aggregate) and the pieces are merged
+    by run start. The rows are shuffled once.
     """
-    marked = _marked(df, seq, order, value, bucket, width, False, bucket_ends=True)
+    marked = _marked(df, seq, order, value, bucket, width, False, bucket_ends=False)
+    o = F.col(order)
+    per_bucket = (marked.groupBy(*KEYS)
+                        .agg(F.count_if("_start").alias("n_local"),
+                             F.max(F.when(F.col("_start"), o)).alias("last_start"),
+                             F.min_by(value, order).alias("_bfirst"),
+                             F.max_by(value, order).alias("_blast")))
+    linked = _link_buckets(per_bucket).select(*KEYS, "_cont", "_carried")
     w = Window.partitionBy(*KEYS).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = (marked.withColumn("_idx", F.sum(F.col("_start").cast("int")).over(w))
-                   .groupBy(*KEYS, "_idx", value, "_bfirst", "_blast")
+                   .groupBy(*KEYS, "_idx", value)
                    .agg(F.min(order).alias("start"), F.max(order).alias("end"),
                         F.count("*").alias("run_length")))
-    per_bucket = (local.groupBy(*KEYS, "_bfirst", "_blast")
-                       .agg(F.count("*").alias("n_local"), F.max("start").alias("last_start")))
-    linked = _link_buckets(per_bucket).select(*KEYS, "_cont", "_carried")
     located = (local.join(linked, on=KEYS, how="left")
                     .withColumn("_run", F.when((F.col("_idx") == 1) & F.col("_cont"),
                                                F.col("_carried")).otherwise(F.col("start"))))
