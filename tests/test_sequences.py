@@ -93,3 +93,26 @@ def test_running_max_before_equals_brute_force(spark, seqs, width):
         for i in range(len(xs)):
             want[(f, i * 3)] = max(xs[:i]) if i else None
     assert got == want
+
+
+def test_runs_across_file_splits(spark, tmp_dir):
+    import os
+    import random
+    from tidewater.sources.text import read_ordered_lines
+    rnd = random.Random(11)
+    values = []
+    while len(values) < 60000:
+        values += [rnd.choice(["A", "C", "G", " A", "ü"])] * rnd.randint(1, 2000)
+    with open(os.path.join(tmp_dir, "seq.txt"), "w", encoding="utf-8") as f:
+        for i, v in enumerate(values):
+            f.write(("" if i % 997 == 0 else v) + "\n")
+    kept = [v for i, v in enumerate(values) if i % 997 != 0]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_ordered_lines(spark, tmp_dir)
+        assert lines.select("block").distinct().count() > 5
+        got = count_runs(lines, ["file_path"], "pos", "value", bucket="block").first().run_count
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == len(list(itertools.groupby(kept)))
