@@ -96,3 +96,10 @@ def test_line_parser_reads_what_the_writer_writes(spark, tmp_dir):
                      F.col("value").alias("line")))
     parsed = parse_csv_lines(lines, [("id", "bigint"), ("a", "string"), ("b", "string")], header=True)
     assert sorted(tuple(r)[2:] for r in parsed.collect()) == sorted(rows)
+
+
+def test_field_count_matches_the_parser(spark):
+    from tidewater.sources.csv_text import csv_field_count
+    lines = ['1,ab"c,d,"e"', "a,,b", "a,", ",a", '"x, y",z', '"a ""b"", c",d,', "abc", '""']
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    assert [r[0] for r in df.select(csv_field_count("line")).collect()] == [4, 3, 2, 2, 2, 3, 1, 1]

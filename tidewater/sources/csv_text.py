@@ -49,8 +49,11 @@ def strip_final_cr(line) -> Column:
 
 
 def csv_field_count(line) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counting."""
-    unquoted = F.regexp_replace(as_col(line), '"([^"]|"")*"', "")
+    """Number of comma-separated fields, commas inside quoted fields not
+    counting. A quoted field is one that starts the line or follows a comma
+    and ends before a comma or the line end; a quote inside an unquoted field
+    is an ordinary character, as for Spark's CSV parser."""
+    unquoted = F.regexp_replace(as_col(line), '(^|,)"([^"]|"")*"(?=,|$)', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 
