@@ -22,6 +22,7 @@ FAMILY_ARGS = ["Pclass", "Name", "SibSp", "Parch", "Ticket", "Embarked"]
 
 
 def passengers(spark: SparkSession, root: str) -> DataFrame:
+    """The passenger table."""
     return load(spark, root, "passengers")
 
 
@@ -41,6 +42,7 @@ def filter_equals(spark, root):
 
 
 def has_relatives(spark, root):
+    """Whether each passenger has a sibling, spouse, parent or child aboard."""
     return passengers(spark, root).select("PassengerId", has_relatives_expr().alias("has_relatives"))
 
 
@@ -50,66 +52,82 @@ def count_matching(spark, root):
 
 
 def count_by_port(spark, root):
+    """Passengers per lower-cased port of boarding; repeated rows count again."""
     return P.count_by_port(passengers(spark, root))
 
 
 def count_by_port_class(spark, root):
+    """Distinct passengers per lower-cased port and class."""
     return P.count_by_port_class(passengers(spark, root))
 
 
 def family_members(spark, root):
+    """Passengers per (family id, name), highest family id first."""
     return P.family_members(passengers(spark, root))
 
 
 def family_sizes(spark, root):
+    """Passengers per family (class, relatives flag, ticket, port)."""
     return P.family_sizes(passengers(spark, root))
 
 
 def family_size_histogram(spark, root):
+    """Number of families and passengers for every family size."""
     return P.family_size_histogram(passengers(spark, root))
 
 
 def family_survival_rates(spark, root):
+    """Survivors and survival rate of labeled passengers per family size."""
     return P.family_survival_rates(passengers(spark, root))
 
 
 def approx_distinct_family_keys(spark, root):
+    """HyperLogLog estimate of the number of families (distinct class, relatives flag, ticket, port)."""
     return P.approx_distinct_families(passengers(spark, root))
 
 
 def lower_key(spark, root):
+    """The lower-cased port code of every row."""
     return passengers(spark, root).select("PassengerId", lower_key_expr("Embarked").alias("port"))
 
 
 def family_id(spark, root):
+    """Family hash label of every passenger row."""
     return passengers(spark, root).select("PassengerId", family_id_expr().alias("family_id"))
 
 
 def fare_order(spark, root):
+    """Every row by fare, highest first, nulls last, ties by id."""
     return R.fare_order(passengers(spark, root))
 
 
 def top_rows(spark, root, n: int = 1000):
+    """The first ``n`` rows of the fare ordering."""
     return R.top_rows(R.fare_order(passengers(spark, root)), n)
 
 
 def sorted_names(spark, root):
+    """Every non-null name in code-point order, repeats kept."""
     return R.sorted_values(passengers(spark, root), "Name")
 
 
 def fare_stats_by_class(spark, root):
+    """Passengers, fares present and min/max/mean fare per class."""
     return P.fare_stats_by_class(passengers(spark, root))
 
 
 def fare_quantiles_by_class(spark, root):
+    """Approximate median, 90th and 99th percentile fare per class."""
     return P.fare_quantiles_by_class(passengers(spark, root))
 
 
 def survival_by_sex_class(spark, root):
+    """Survival counts and rate per normalised sex and class."""
     return P.survival_by_sex_class(passengers(spark, root))
 
 
 def top_fares_per_port(spark, root):
+    """The ten highest fares of every lower-cased port."""
     return P.top_fares_per_port(passengers(spark, root))
 
 
@@ -144,6 +162,7 @@ def udf_group_key(spark, root):
 
 
 def baseline_accuracy(spark, root):
+    """Accuracy of the gender and gender-and-class rules on labeled passengers."""
     return S.baseline_accuracy(passengers(spark, root))
 
 
@@ -194,6 +213,7 @@ def cabin_decks(spark, root):
 
 
 def ticket_cabin_groups(spark, root):
+    """Travel group (smallest id) and its size for every passenger."""
     from tidewater.operators.groups import ticket_cabin_groups as groups
     return groups(passengers(spark, root))
 

@@ -14,14 +14,17 @@ SEQ = ["file_name"]
 
 
 def sequence_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The sequence lines table."""
     return load(spark, root, "sequence_lines")
 
 
 def run_count(spark, root):
+    """Runs of equal consecutive values over all files."""
     return Q.count_runs(sequence_lines(spark, root), SEQ, "line_no", "value")
 
 
 def run_count_per_file(spark, root):
+    """Runs of equal consecutive values per file."""
     return Q.count_runs(sequence_lines(spark, root), SEQ, "line_no", "value", per_sequence=True)
 
 
@@ -30,6 +33,7 @@ def _segments(spark, root):
 
 
 def run_segments(spark, root):
+    """One row per run: file, first and last line, value and length."""
     return _segments(spark, root).select("file_name", F.col("start").alias("start_line"),
                                          F.col("end").alias("end_line"), "value", "run_length")
 
@@ -42,6 +46,7 @@ def run_length_stats(spark, root):
 
 
 def longest_runs(spark, root, k: int = 100):
+    """The ``k`` longest runs with their rank, file, start line and value."""
     segs = _segments(spark, root)
     top = top_k(segs, k, [F.col("run_length").desc(), F.col("file_name").asc(),
                           F.col("start").asc()])
@@ -55,6 +60,7 @@ def run_transitions(spark, root):
 
 
 def sequence_payload(spark, root):
+    """'value-<line number>' for every line."""
     return sequence_lines(spark, root).select("file_name", "line_no",
                                               payload("line_no").alias("value"))
 

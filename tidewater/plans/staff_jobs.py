@@ -10,6 +10,7 @@ from tidewater.sources import json_text as J
 
 
 def employee_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw staff JSON lines table."""
     return load(spark, root, "employee_lines")
 
 
