@@ -96,3 +96,15 @@ def test_registered_functions_from_sql_and_columns(spark, sf001):
     c = sorted(r[0] for r in spark.read.parquet(f"{sf001}/passengers.parquet")
                .select(family_id()).collect())
     assert sorted(r.family_id for r in a) == c
+
+
+def test_check_sql_hash_agrees_beyond_the_basic_plane(spark):
+    import duckdb
+    from tidewater.plans.passenger_reports import _FAMILY_ID
+    rows = [(3, 0, 0, "T😀1", "S"), (1, 1, None, "Aa", "é😀"), (None, None, 2, "", "Q")]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE passengers (Pclass INT, SibSp INT, Parch INT, Ticket VARCHAR, Embarked VARCHAR)")
+    con.executemany("INSERT INTO passengers VALUES (?, ?, ?, ?, ?)", rows)
+    want = [r[0] for r in con.sql(f"SELECT {_FAMILY_ID} FROM passengers").fetchall()]
+    got = [r[0] for r in spark.createDataFrame(rows, SCHEMA).select(family_id()).collect()]
+    assert got == want == [jvm_family_hash(*r) for r in rows]

@@ -223,7 +223,11 @@ def ticket_cabin_groups(spark, root):
 # Check SQL (DuckDB dialect) stating what the reports above return, used
 # by the tests to check them on another engine.
 _HAS_RELATIVES = "(coalesce(SibSp, 0) > 0 OR coalesce(Parch, 0) > 0)"
-_STRING_HASH = ("coalesce(list_reduce([unicode({s}[i])::BIGINT FOR i IN range(1, length({s}) + 1)], "
+# The JVM string hash over UTF-16 code units: a code point above the Basic
+# Multilingual Plane counts as its two surrogate units.
+_STRING_HASH = ("coalesce(list_reduce(flatten(list_transform(range(1, length({s}) + 1), lambda i: "
+                "CASE WHEN unicode({s}[i]) > 65535 THEN [55296 + ((unicode({s}[i]) - 65536) >> 10), "
+                "56320 + ((unicode({s}[i]) - 65536) & 1023)] ELSE [unicode({s}[i])] END))::BIGINT[], "
                 "lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT), 0)")
 _FAMILY_ID = ("(((923521 + 29791 * coalesce(Pclass, 0)::BIGINT + 961 * CASE WHEN "
               + _HAS_RELATIVES + " THEN 1231 ELSE 1237 END + 31 * "
