@@ -110,3 +110,5 @@ def test_model_beats_rule_baseline(spark, data_dir, table_set):
     p = spark.read.parquet(f"{root}/passengers.parquet").dropDuplicates(["PassengerId"])
     want = p.where("Survived IS NULL OR PassengerId % 5 = 0").count()
     assert preds.count() == want
+    again = survival_model(spark, root)
+    assert sorted(preds.collect()) == sorted(again.collect())

@@ -104,8 +104,12 @@ def survival_model(df: DataFrame, holdout_modulus: int = 5, seed: int = 7,
     labeled = F.col("Survived").isNotNull()
     in_holdout = labeled & (F.pmod(F.col("PassengerId"), F.lit(holdout_modulus)) == 0)
     people = people.withColumn("holdout", in_holdout)
-    train = people.where(labeled & ~F.col("holdout")).withColumn(
-        "label", F.col("Survived").cast("double"))
+    # Bootstrap samples depend on each partition's rows and their order, so
+    # both are fixed by id for repeatable models.
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = (people.where(labeled & ~F.col("holdout"))
+                   .withColumn("label", F.col("Survived").cast("double"))
+                   .repartition(n_parts, "PassengerId").sortWithinPartitions("PassengerId"))
     names = feature_names(people)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
