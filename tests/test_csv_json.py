@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidewater.sources.csv_text import (parse_csv_lines, positional_columns, read_csv,
+from tidewater.sources.csv_text import (csv_fields, parse_csv_lines, positional_columns, read_csv,
                                         write_csv)
 from tidewater.sources.json_text import json_scan, staff_bad_records
 from tidewater.operators.manifest import manifest_bad_lines, manifest_load
@@ -98,8 +98,31 @@ def test_line_parser_reads_what_the_writer_writes(spark, tmp_dir):
     assert sorted(tuple(r)[2:] for r in parsed.collect()) == sorted(rows)
 
 
-def test_field_count_matches_the_parser(spark):
-    from tidewater.sources.csv_text import csv_field_count
-    lines = ['1,ab"c,d,"e"', "a,,b", "a,", ",a", '"x, y",z', '"a ""b"", c",d,', "abc", '""']
+def test_commas_inside_quotes_never_split(spark):
+    lines = ['1,ab"c,d"e,f', "a,,b", "a,", ",a", '"x, y",z', '"a ""b"", c",d,', "abc", '""', '1,3,"Doe Ann,male,20']
     df = spark.createDataFrame([(s,) for s in lines], "line string")
-    assert [r[0] for r in df.select(csv_field_count("line")).collect()] == [4, 3, 2, 2, 2, 3, 1, 1]
+    assert [r[0] for r in df.select(csv_fields("line")).collect()] == [
+        ["1", 'ab"c,d"e', "f"], ["a", None, "b"], ["a", None], [None, "a"], ["x, y", "z"],
+        ['a "b", c', "d", None], ["abc"], [None], ["1", "3", '"Doe Ann,male,20']]
+
+
+def test_fields_of_a_million_characters(spark):
+    df = spark.createDataFrame([('1,"' + "x, " * 350_000 + '",2',)], "line string")
+    assert df.select(F.transform(csv_fields("line"), F.length)).first()[0] == [1, 1_050_000, 1]
+
+
+def test_columns_follow_the_header(spark):
+    lines = spark.createDataFrame([("f", 1, "b,id"), ("f", 2, "x,7"), ("g", 1, "id,b"), ("g", 2, "8,y")],
+                                  "file_name string, line_no long, line string")
+    got = parse_csv_lines(lines, [("id", "bigint"), ("b", "string")])
+    assert sorted(tuple(r)[2:] for r in got.collect()) == [(7, "x"), (8, "y")]
+
+
+def test_lines_that_are_not_one_json_object(spark):
+    """Broken on purpose for this test."""
+    bad = ['{"name":"A","salary":1} junk', '{"name":"A","salary":1}{"name":"B","salary":2}',
+           '{"name":"A","salary":1},', '[{"name":"A"}]', '{"name":"A","salary":1},{"a":0}', '{"name":"A"', "1"]
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate([*bad, '{"name":"A","salary":4500.0000000001}', '{"name":"A","salary":4500.0} '])],
+                                  "file_name string, line_no long, line string")
+    reasons = {r["line_no"]: r["reason"] for r in staff_bad_records(lines).collect()}
+    assert reasons == {**dict.fromkeys(range(len(bad)), "not_json"), len(bad): "bad_salary"}

@@ -109,7 +109,9 @@ def test_parsers_run_once_per_line(spark, sf001):
     from tidewater.plans import staff_jobs as SJ
     lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
     plan = _plan(manifest_bad_lines(lines))
-    assert plan.count("from_csv(") == 1
+    # Once for records and once for the header lines.
+    assert plan.count("regexp_extract_all(") == 2
+    assert "SortAggregate" not in plan and "Sort [" not in plan
     plan = _plan(SJ.json_scan(spark, sf001))
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("parseJson" in line for line in filters)

@@ -27,7 +27,7 @@ def lower_key(col="Embarked") -> Column:
 
 def normalized_sex(col="Sex") -> Column:
     """Sex with surrounding white space removed and lower-cased; null stays null."""
-    return F.lower(F.trim(as_col(col)))
+    return F.lower(F.regexp_replace(as_col(col), r"(?U)^\s+|\s+$", ""))
 
 
 def _sql_name(c: str) -> str:

@@ -3,8 +3,7 @@
 Two entry points read CSV:
 
 * :func:`parse_csv_lines` parses a table of raw CSV lines (one row per line,
-  with the file it came from and its line number) using Spark's own CSV
-  parser (``from_csv``). Incoming files often arrive this way, already split
+  with the file it came from and its line number). Incoming files often arrive this way, already split
   into lines by an ingestion system, and keeping the line number lets bad
   lines be reported precisely.
 * :func:`read_csv` reads CSV files from a folder with ``spark.read.csv``.
@@ -48,19 +47,23 @@ def strip_final_cr(line) -> Column:
     return F.regexp_replace(as_col(line), "\r$", "")
 
 
-def csv_field_count(line) -> Column:
-    """Number of comma-separated fields, commas inside quoted fields not
-    counting. A quoted field is one that starts the line or follows a comma
-    and ends before a comma or the line end; a quote inside an unquoted field
-    is an ordinary character, as for Spark's CSV parser."""
-    unquoted = F.regexp_replace(as_col(line), '(^|,)"([^"]|"")*"(?=,|$)', "$1")
-    return F.size(F.split(unquoted, ",", -1))
+# One field after its comma: unquoted characters and quoted stretches, in which
+# commas don't count. A quote that nothing closes runs to the end of the line.
+# Nothing is given back while matching, so fields may be of any length.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
-def csv_fields(line, n_fields: int) -> Column:
-    """Struct of the first ``n_fields`` fields as strings ``_c0``.. (missing ones null)."""
-    schema = ", ".join(f"_c{i} string" for i in range(n_fields))
-    return F.from_csv(as_col(line), schema, CSV_READ_OPTIONS)
+def csv_fields(line) -> Column:
+    """The fields of a CSV line, an array of strings. A quoted field loses its
+    quotes and a doubled quote inside it becomes one; empty fields are null."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), as_col(line)), F.lit(_FIELD), F.lit(1))
+
+    def plain(field: Column) -> Column:
+        quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+
+    return F.transform(raw, plain)
 
 
 def is_integer_text(c) -> Column:
@@ -92,30 +95,41 @@ def field_is_valid(text, dtype: str) -> Column:
 def prepared_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no",
                    line_col: str = "line", header: bool = True) -> DataFrame:
     """Lines with the final CR dropped, blank lines removed and, with a header,
-    the header lines removed.
+    the header lines marked.
 
-    Adds ``text`` (the prepared line) and, with ``header``, ``is_header``.
-    The header of a file is its first line. Lines equal to it anywhere in the
-    file are headers again (files concatenated upstream) and are not records.
+    Adds ``text`` (the prepared line) and, with ``header``, ``is_header`` and the
+    header's fields as ``header``. The header of a file is its first line. Lines
+    equal to it anywhere in the file are headers again (files concatenated
+    upstream) and are not records.
     """
     df = lines.withColumn("text", strip_final_cr(line_col))
     if header:
-        firsts = (df.groupBy(file_col)
-                  .agg(F.min_by("text", line_no_col).alias("_header")))
+        firsts = lines.groupBy(file_col).agg(F.min(line_no_col).alias(line_no_col))
+        firsts = (df.join(firsts, [file_col, line_no_col])
+                    .select(file_col, F.col("text").alias("_header"), csv_fields("text").alias("header"))
+                    .distinct())
         df = df.join(firsts, on=file_col, how="left")
         df = df.withColumn("is_header", F.col("text") == F.col("_header")).drop("_header")
     return df.where(F.col("text") != "")
 
 
+def named_field(fields: str, name: str, header: str = "header") -> Column:
+    """The field that stands where ``name`` stands in the header; null without one."""
+    place = F.array_position(header, F.lit(name)).cast("int")
+    return F.when(place > 0, F.get(fields, place - 1))
+
+
 def parse_csv_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = tuple(MANIFEST_COLUMNS),
                     header: bool = True, file_col: str = "file_name",
                     line_no_col: str = "line_no", line_col: str = "line",
                     keep: Sequence[str] = ()) -> DataFrame:
     """Parse CSV lines into typed columns.
 
-    With ``header``, each file's first line is its header and lines equal to
-    it are dropped; fields map to ``columns`` by position. Without a header,
-    every non-blank line is a record and ``columns`` should be strings.
+    With ``header``, each file's first line is its header, lines equal to it are
+    dropped, and a column takes the field under its name. Without a header,
+    every non-blank line is a record, ``columns`` go by position and should be
+    strings.
+
     A field that does not parse as its type is null and the row stays; a line
     with fewer fields has nulls for the missing ones and extra fields are
     ignored. Output: file, line number, ``keep`` columns, then ``columns``.
@@ -123,10 +137,10 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = tuple
     df = prepared_lines(lines, file_col, line_no_col, line_col, header)
     if header:
         df = df.where(~F.col("is_header"))
-    n = len(columns)
-    df = df.withColumn("_f", csv_fields("text", n))
+    df = df.withColumn("_f", csv_fields("text"))
     out = [F.col(file_col), F.col(line_no_col), *[F.col(k) for k in keep]]
-    out += [typed_field(F.col(f"_f._c{i}"), t).alias(name) for i, (name, t) in enumerate(columns)]
+    out += [typed_field(named_field("_f", name) if header else F.get("_f", F.lit(i)), t).alias(name)
+            for i, (name, t) in enumerate(columns)]
     return df.select(*out)
 
 
@@ -165,16 +179,25 @@ def read_csv(spark: SparkSession, path: str, header: bool = True,
     return df.withColumn("file_name", F.col("_metadata.file_path"))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Write CSV files that read back unchanged with :func:`read_csv`.
+def csv_record(columns: Sequence[str | Column]) -> Column:
+    """One CSV line of these columns. A field that holds a comma, a quote or a line
+    break, or starts or ends with white space, is quoted with inner quotes
+    doubled; null is empty and an empty string is two quotes."""
+    def field(c) -> Column:
+        text = as_col(c).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        plain = text.rlike(r'(?s)^[^\s",](?:[^",\r\n]*[^\s",])?$')
+        return F.when(text.isNull(), "").when(plain, text).otherwise(quoted)
 
-    Fields holding a delimiter, a quote or leading/trailing space are quoted
-    with inner quotes doubled; null is an empty unquoted field and an empty
-    string a quoted empty field.
-    """
-    (df.write.mode(mode)
-       .option("header", header)
-       .option("quote", '"').option("escape", '"')
-       .option("ignoreLeadingWhiteSpace", "false")
-       .option("ignoreTrailingWhiteSpace", "false")
-       .csv(path))
+    return F.concat_ws(",", *[field(c) for c in columns])
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+    """Write CSV files that read back unchanged with :func:`read_csv`; see
+    :func:`csv_record` for quoting. Records are complete lines, so Spark's writer
+    is given a separator and a quote that do not occur in text."""
+    names = ",".join('"' + c.replace('"', '""') + '"' if any(x in c for x in ',"') else c for c in df.columns)
+    (df.select(csv_record([F.col("`" + c.replace("`", "``") + "`") for c in df.columns]).alias(names))
+       .write.mode(mode).option("header", header).option("sep", "\u0001").option("quote", "\u0000")
+       .option("emptyValue", "")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -18,8 +18,12 @@ _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT",
 
 def parse_json_object(line) -> Column:
     """The line as a VARIANT when it is a valid JSON object, else null."""
-    v = F.try_parse_json(as_col(line))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    # The parser stops after the first value; as part of an array the line must
+    # end where its value ends.
+    both = F.try_parse_json(F.concat(F.lit("["), as_col(line), F.lit("\n,0]")))
+    alone = F.try_variant_get(both, "$[2]", "variant").isNull() & (F.try_variant_get(both, "$[1]", "int") == 0)
+    v = F.try_variant_get(both, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def json_type(v, path: str) -> Column:
@@ -40,7 +44,7 @@ def integral_field(v, path: str) -> Column:
     is_number = F.lit(False)
     for prefix in _NUMERIC_PREFIXES:
         is_number = is_number | t.startswith(prefix)
-    exact = F.try_variant_get(as_col(v), path, "decimal(38,9)")
+    exact = F.try_variant_get(as_col(v), path, "decimal(38,19)")
     whole = F.try_variant_get(as_col(v), path, "bigint")
     return F.when(is_number & (exact == F.floor(exact)), whole)
 

@@ -30,6 +30,7 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 MESSAGE_COLUMNS = ["topic", "key", "value"]
+MESSAGE_SCHEMA = "key string, value string, topic string"
 
 
 def as_messages(df: DataFrame, value, key=None, topic: str | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ class FolderTopics:
     def read(self, topics: Iterable[str] | None = None) -> DataFrame:
         """Read topics back (all when ``topics`` is None); the topic filter
         prunes partitions, so other topics are not read."""
-        df = self.spark.read.parquet(self.root)
+        df = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.root)
         if topics is not None:
             df = df.where(F.col("topic").isin(list(topics)))
         return df.select(*MESSAGE_COLUMNS)
