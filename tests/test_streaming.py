@@ -172,10 +172,13 @@ def test_default_two_second_trigger_processes_arrivals(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/out").count() == 26
 
 
-def test_dedup_with_lateness_bound(spark, tmp_dir):
+def test_dedup_keeps_a_late_first_delivery(spark, tmp_dir):
+    # Made-up records: the second is days older than what came before it.
+    import datetime
     rows = _records()
-    stream = lambda: read_record_stream(spark, f"{tmp_dir}/in/*", max_files_per_trigger=1)
-    _three_runs(spark, tmp_dir, rows, lambda: J.start_dedup(
-        stream(), f"{tmp_dir}/out", f"{tmp_dir}/ck", NOW, max_lateness="6 hours"))
+    late = (*rows[0][:2], 10_000, *rows[0][3:5], datetime.datetime(2001, 1, 1))
+    for k, part in enumerate((rows, [late], [late])):
+        _drop(spark, part, f"{tmp_dir}/in/{k}")
+        J.run_to_end(J.start_dedup(read_record_stream(spark, f"{tmp_dir}/in/*"), f"{tmp_dir}/out", f"{tmp_dir}/ck", NOW))
     got = spark.read.parquet(f"{tmp_dir}/out").collect()
-    assert sorted(tuple(r)[:3] for r in got) == sorted({r[:3] for r in rows})
+    assert sorted(tuple(r)[:3] for r in got) == sorted({r[:3] for r in [*rows, late]})

@@ -43,7 +43,7 @@ def _jump(parents: DataFrame) -> DataFrame:
                            "before"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (smallest node id) for every node.
 
     ``nodes``: (``id``); ``edges``: (``id``, ``token``) joining nodes that
@@ -55,11 +55,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     two pointer-doubling steps flatten the trees. Parents only decrease and
     always name a node of the same component, so the fixed point gives each
     component its smallest id, typically after a number of rounds
-    logarithmic in the component diameter.
+    logarithmic in the component diameter. Tokens of a single node link nothing
+    and stay out, as do nodes without a shared token.
     """
-    edges = cut_lineage(edges)
-    parents = cut_lineage(nodes.select("id", F.col("id").alias("parent")))
-    for _ in range(max_rounds):
+    shared = edges.groupBy("token").count().where("count > 1").select("token")
+    edges = cut_lineage(edges.join(shared, "token", "left_semi"))
+    parents = cut_lineage(edges.select("id").distinct().select("id", F.col("id").alias("parent")))
+    while True:
         linked = edges.join(parents, "id")
         token_min = linked.groupBy("token").agg(F.min("parent").alias("tmin"))
         offers = (linked.join(token_min, "token").groupBy("id", "parent")
@@ -75,8 +77,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         changed = stepped.where(F.col("parent") != F.col("before")).limit(1).count()
         parents = stepped.drop("before")
         if changed == 0:
-            return parents.select("id", F.col("parent").alias("label"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+            return nodes.select("id").join(parents, "id", "left").select("id", F.coalesce("parent", "id").alias("label"))
 
 
 def ticket_cabin_groups(df: DataFrame) -> DataFrame:

@@ -116,8 +116,8 @@ def late_records(df: DataFrame, bound_ms: int = 300000) -> DataFrame:
     lateness = F.greatest(F.lit(0).cast("bigint"),
                           F.coalesce(F.floor(trail_us / F.lit(1000)).cast("bigint"),
                                      F.lit(0).cast("bigint")))
-    return (rows.withColumn("_late_ms", lateness)
+    return (rows.withColumn("_late_ms", lateness).withColumn("_late_us", trail_us)
                 .groupBy("topic", "partition")
                 .agg(F.count("*").alias("n_records"),
-                     F.count_if(F.col("_late_ms") > bound_ms).alias("n_late"),
+                     F.count_if(F.col("_late_us") > bound_ms * 1000).alias("n_late"),
                      F.max("_late_ms").alias("max_lateness_ms")))

@@ -69,11 +69,11 @@ def family_size_histogram(df: DataFrame) -> DataFrame:
 def family_survival_rates(df: DataFrame) -> DataFrame:
     """Survivors and survival rate of labeled passengers per family size."""
     people = with_family_key(distinct_passengers(df, _FAMILY_INPUTS + ["Survived"]))
-    sizes = people.groupBy(*FAMILY_KEY).agg(F.count("*").alias("family_size"))
-    joined = people.join(sizes, on=[people[c].eqNullSafe(sizes[c]) for c in FAMILY_KEY])
-    out = (joined.groupBy("family_size")
-                 .agg(F.count("Survived").alias("n_labeled"),
-                      F.count_if(F.col("Survived") == 1).alias("n_survived")))
+    families = people.groupBy(*FAMILY_KEY).agg(F.count("*").alias("family_size"),
+                                               F.count("Survived").alias("_labeled"),
+                                               F.count_if(F.col("Survived") == 1).alias("_survived"))
+    out = families.groupBy("family_size").agg(F.sum("_labeled").alias("n_labeled"),
+                                              F.sum("_survived").alias("n_survived"))
     return out.withColumn("survival_rate", F.try_divide(F.col("n_survived"),
                                                         F.col("n_labeled")).cast("double"))
 

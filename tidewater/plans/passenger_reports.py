@@ -191,13 +191,14 @@ def survival_model(spark, root, out: str | None = None, report: bool = False):
     """Train on labeled non-holdout passengers, predict unlabeled and holdout
     passengers, write the predictions as a table and read them back.
 
-    With ``report`` the holdout accuracy beside the rule baseline's is
-    returned as well: ``(predictions, metrics)``.
+    The holdout accuracy beside the rule baseline's is printed; with ``report``
+    it is returned as well: ``(predictions, metrics)``.
     """
     from tidewater.session import work_dir
     out = out or work_dir(spark, "survival_model")
     predictions, metrics = S.survival_model(passengers(spark, root))
     predictions.write.mode("overwrite").parquet(out)
+    metrics.show()
     back = spark.read.parquet(out)
     return (back, metrics) if report else back
 

@@ -121,20 +121,14 @@ def start_consumer(records: DataFrame, values_out: str, stats_out: str, checkpoi
     return _start(records.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def start_dedup(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                max_lateness: str | None = None) -> StreamingQuery:
+def start_dedup(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Emit each record once, dropping redeliveries, appending to Parquet.
 
-    Without ``max_lateness`` the set of seen record keys is kept for ever
-    (exact for any delay between copies; use RocksDB state for large
-    streams). With it, a watermark on ``ts`` lets Spark drop keys older than
-    the bound; copies are identical, so a copy arriving later than that is
-    recognised as late and dropped too.
+    The keys of all records seen are kept, so a copy is known however late it
+    comes and a record is kept however late it first comes. Use RocksDB state
+    (:func:`use_rocksdb_state`) for large streams.
     """
-    if max_lateness:
-        unique = records.withWatermark("ts", max_lateness).dropDuplicates(RECORD_KEY + ["ts"])
-    else:
-        unique = records.dropDuplicates(RECORD_KEY)
+    unique = records.dropDuplicates(RECORD_KEY)
     return _start(unique.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, out)
 
 
@@ -183,9 +177,10 @@ def start_manifest_ingest(lines: DataFrame, valid_out: str, bad_out: str, checkp
     return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for a bounded (``availableNow``) run to finish and surface errors."""
-    finished = query.awaitTermination(timeout_s)
+def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for a bounded (``availableNow``) run to finish and surface errors.
+    With ``timeout_s``, stop it after that many seconds."""
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     if not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
@@ -193,3 +188,9 @@ def run_to_end(query: StreamingQuery, timeout_s: int = 600) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_until_idle(query: StreamingQuery) -> None:
+    """Let a running stream process all that has arrived, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
