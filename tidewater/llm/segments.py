@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-TABLE_SIZE = 400_000
+TABLE_SIZE = 1_000_000
 LONGEST_SEGMENT = 200
 
 
