@@ -24,7 +24,7 @@ UNSURE = 0.4
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier junk than prose."""
     labels = table(spark, sf_dir, "labels").select("doc_id", "quality").where(~set_aside(3, 1))
-    model = train_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_quality(docs, labels)
     return score_quality(docs, model).where("predicted = 1").select(docs.columns)
 
 

@@ -152,9 +152,9 @@ def train_language(labelled: DataFrame) -> LanguageModel:
     Rows without a language or a letter are left out."""
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    rows = rows.withColumn("rank", rank).where(F.col("rank") <= TRAINING_TEXTS)
     place = F.pmod(F.col("hash"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
-    found = rows.select("lang", "hash", F.col("text").substr(place.cast("int"), F.lit(EXCERPT)).alias("text")).collect()
+    rows = rows.withColumn("text", F.col("text").substr(place.cast("int"), F.lit(EXCERPT)))
+    found = rows.withColumn("rank", rank).where(F.col("rank") <= TRAINING_TEXTS).select("lang", "hash", "text").collect()
     found.sort(key=lambda r: (r["lang"], r["hash"], r["text"]))
     names = sorted({r["lang"] for r in found})
     if not names:

@@ -106,16 +106,18 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.
 
     ``docs`` has doc_id, text and source. Returns a row for each drawn part of a
     document, and one with null ``shard`` for each part that isn't drawn: the
-    columns of docs, ``size`` and ``source_size`` in words, ``target`` (that of
+    columns of docs but its text, ``size`` and ``source_size`` in words, ``target`` (that of
     the source), ``row`` (which numbers the source's documents), ``start`` and
     ``length`` in words, and ``shard``, ``slot``, ``at`` for its place in the
-    output. With ``whole``, documents aren't cut: each goes along with the block
-    that holds its first word. Empty texts have one part of length 0, which is
+    output. With ``whole``, documents aren't cut and keep their text: each goes
+    along with the block that holds its first word. Empty texts have one part of length 0, which is
     drawn only with ``whole``. The same input gives the same mixture.
     """
     spark = docs.sparkSession
     added = ["size", "source_size", "target", "row", "start", "length", "shard", "slot", "at"]
     sized = docs.drop(*added).withColumn("size", word_count())
+    if not whole:
+        sized = sized.drop("text")
     targets = source_targets(sized.select("source", "size"), cycle, share, most)
     blocks = [-(-size // block_words) for _, size, _ in targets]
     quotas = [min(round(b * t / size), int(most * b)) if size else 0 for b, (_, size, t) in zip(blocks, targets)]

@@ -100,19 +100,23 @@ def fit(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
     return model
 
 
-def train_quality(labelled: DataFrame, most: int = LABELLED) -> QualityModel:
-    """Fit on ``labelled`` (text, quality 0 or 1).
+def train_quality(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> QualityModel:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0
+    or 1) knows.
 
-    Uses at most ``most`` rows, those with the smallest hash of their text; rows
-    without a label are left out. Without any row, every text scores 0.5.
+    Uses at most ``most`` labels, those with the smallest hash of their document's
+    id, so that only their texts leave the scan; rows without a label are left
+    out. Without any, every text scores 0.5.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in portions(batch):
                 yield pa.record_batch([pa.array([term_counts(t).astype("<u4").tobytes() for t in texts], pa.binary()), part["quality"].cast(pa.int64())], ["counts", "quality"])
 
-    some = labelled.where(F.col("quality").isin(0, 1)).select("text", "quality", F.xxhash64("text").alias("_h")).orderBy("_h", "quality").limit(most)
-    rows = some.drop("_h").mapInArrow(counted, "counts binary, quality long").collect()
+    some = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    some = some.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
+    found = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "quality")
+    rows = sorted(found.mapInArrow(counted, "counts binary, quality long").collect())[:2 * most]
     if not rows:
         return QualityModel(np.ones(TERMS, np.float32), np.eye(TERMS, 1, dtype=np.float32), np.ones((1, 1)), np.array([0.5]))
     return fit(np.stack([np.frombuffer(r[0], "<u4").astype(np.float32) for r in rows]), np.array([r[1] for r in rows]))
