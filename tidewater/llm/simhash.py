@@ -94,7 +94,8 @@ def thresholds(count: int, together: np.ndarray, groups: list[list[int]], distan
     estimate takes the chance that two agree on a group from how often each bit is
     set. A threshold of -1 leaves a group out.
     """
-    p = np.diag(together) / max(count, 1)
+    count = max(count, 1)
+    p = np.diag(together) / count
     cost = []
     for g in groups:
         agree, balls, here = float(np.prod(1 - 2 * p[g] * (1 - p[g]))), 0, [0.0]
