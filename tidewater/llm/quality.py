@@ -106,17 +106,19 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Q
 
     Uses at most ``most`` labels, those with the smallest hash of their document's
     id, so that only their texts leave the scan; rows without a label are left
-    out. Without any, every text scores 0.5.
+    out. Of several texts with one id, one counts. Without any label, every text
+    scores 0.5.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in portions(batch):
-                yield pa.record_batch([pa.array([term_counts(t).astype("<u4").tobytes() for t in texts], pa.binary()), part["quality"].cast(pa.int64())], ["counts", "quality"])
+                yield pa.record_batch([part["doc_id"], pa.array([term_counts(t).astype("<u4").tobytes() for t in texts], pa.binary()), part["quality"].cast(pa.int64())], ["doc_id", "counts", "quality"])
 
     some = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-    found = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "quality")
-    rows = sorted(found.mapInArrow(counted, "counts binary, quality long").collect())[:2 * most]
+    found = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(some), "doc_id").select("doc_id", "text", "quality")
+    found = found.mapInArrow(counted, "doc_id long, counts binary, quality long").groupBy("doc_id", "quality").agg(F.min("counts").alias("counts"))
+    rows = sorted(found.select("counts", "quality").collect())
     if not rows:
         return QualityModel(np.ones(TERMS, np.float32), np.eye(TERMS, 1, dtype=np.float32), np.ones((1, 1)), np.array([0.5]))
     return fit(np.stack([np.frombuffer(r[0], "<u4").astype(np.float32) for r in rows]), np.array([r[1] for r in rows]))
