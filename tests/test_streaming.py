@@ -8,11 +8,12 @@ import os
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.sources.topics import RECORD_SCHEMA
 from tidewater.streaming import jobs as J
-from tidewater.streaming.key_runs import merge_segments, run_count, start_key_runs
+from tidewater.streaming.key_runs import merge_segments, read_key_runs, run_count, start_key_runs
 from tidewater.streaming.sources import read_record_stream
 
 NOW = {"availableNow": True}
@@ -110,15 +111,15 @@ def _brute_key_runs(rows):
     return out
 
 
-def test_key_runs_any_arrival_order(spark, tmp_dir):
+@pytest.mark.parametrize("range_offsets", [7, 65_536])
+def test_key_runs_any_arrival_order(spark, tmp_dir, range_offsets):
     rows = _records(80, seed=9)
     rnd = random.Random(1)
     rnd.shuffle(rows)
     stream = lambda: read_record_stream(spark, f"{tmp_dir}/in/*", max_files_per_trigger=1)
     _three_runs(spark, tmp_dir, rows, lambda: start_key_runs(
-        stream(), f"{tmp_dir}/runs", f"{tmp_dir}/ck", NOW))
-    got = J.latest_per_key(J.read_batches(spark, f"{tmp_dir}/runs"), ["topic", "partition"],
-                           ["run_count"]).collect()
+        stream(), f"{tmp_dir}/runs", f"{tmp_dir}/ck", NOW, range_offsets))
+    got = read_key_runs(spark, f"{tmp_dir}/runs").collect()
     assert {(r.topic, r.partition): r.run_count for r in got} == _brute_key_runs(rows)
 
 

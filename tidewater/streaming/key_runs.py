@@ -1,10 +1,12 @@
 """Runs of equal producer keys per topic partition, counted on a stream.
 
-Records arrive in any order, with redeliveries. For every topic partition
-the state holds the offsets seen so far as maximal contiguous segments, each
+Records arrive in any order, with redeliveries. A topic partition's offsets are
+cut into ranges, each with a state of its own, so that a busy partition spreads
+over many tasks; :func:`read_key_runs` links the ranges. The state of a range
+holds the offsets seen so far as maximal contiguous segments, each
 summarised by (first offset, last offset, first key, last key, runs inside).
 A new batch adds its records as one-record segments, drops offsets already
-covered, and merges segments that touch. The run count of the partition is
+covered, and merges segments that touch. The run count of the range is
 the sum of the segments' runs, minus one wherever consecutive segments meet
 with equal keys: records on either side of a missing offset are still
 consecutive records. State therefore grows with the number of offset holes,
@@ -21,17 +23,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewater.operators.messages import RECORD_KEY
-from tidewater.streaming.jobs import TWO_SECONDS, batch_writer
+from tidewater.streaming.jobs import TWO_SECONDS, batch_writer, latest_per_key, read_batches
 
 # The state function runs in Python workers; ship this module's code with it
 # so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTPUT_SCHEMA = "topic string, partition int, run_count bigint"
+RANGE_OFFSETS = 65_536
+OUTPUT_SCHEMA = "topic string, partition int, range bigint, run_count bigint, first_key string, last_key string"
 STATE_SCHEMA = "segments string"
 _NULL = {"n": 1}
 
@@ -40,6 +44,9 @@ def _enc(k):
     return _NULL if k is None or (isinstance(k, float) and np.isnan(k)) else k
 
 
+def _dec(k):
+    return None if k == _NULL else k
+
 
 def merge_segments(segments: pd.DataFrame) -> pd.DataFrame:
     """Merge touching segments (next start == previous end + 1).
@@ -91,9 +98,9 @@ def _covered(offsets: np.ndarray, segments: pd.DataFrame) -> np.ndarray:
     return inside
 
 
-def update_partition(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one batch of a topic partition's records into its segments."""
+def update_range(key: tuple, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one batch of an offset range's records into its segments."""
     segments = _load(state)
     new = pd.concat(list(batches), ignore_index=True).drop_duplicates("offset")
     offs = new["offset"].to_numpy(dtype="int64")
@@ -105,23 +112,36 @@ def update_partition(key: tuple, batches: Iterator[pd.DataFrame],
     merged = merge_segments(pd.concat([segments, fresh], ignore_index=True))
     rows = [[int(a), int(b), c, d, int(e)] for a, b, c, d, e in merged.itertuples(index=False)]
     state.update((json.dumps(rows),))
-    topic, partition = key
-    yield pd.DataFrame({"topic": [topic], "partition": [int(partition)],
-                        "run_count": [run_count(merged)]})
-
-
-def key_runs_stream(records: DataFrame) -> DataFrame:
-    """Streaming DataFrame of updated (topic, partition, run_count) rows."""
-    return (records.select(*RECORD_KEY, "key").groupBy("topic", "partition")
-            .applyInPandasWithState(update_partition, OUTPUT_SCHEMA, STATE_SCHEMA,
+    topic, partition, number = key
+    yield pd.DataFrame({"topic": [topic], "partition": [int(partition)], "range": [int(number)],
+                        "run_count": [run_count(merged)], "first_key": [_dec(merged["first"].iloc[0])],
+                        "last_key": [_dec(merged["last"].iloc[-1])]})
+
+
+def key_runs_stream(records: DataFrame, range_offsets: int = RANGE_OFFSETS) -> DataFrame:
+    """Streaming DataFrame of the offset ranges that changed: their runs, and the
+    keys of their first and last record."""
+    return (records.select(*RECORD_KEY, "key", F.expr(f"`offset` div {range_offsets}").alias("range"))
+            .groupBy("topic", "partition", "range")
+            .applyInPandasWithState(update_range, OUTPUT_SCHEMA, STATE_SCHEMA,
                                     "update", GroupStateTimeout.NoTimeout))
 
 
-def start_key_runs(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
-    """Maintain run counts per topic partition; each batch writes the rows it changed."""
-    q = (key_runs_stream(records).writeStream.outputMode("update")
+def start_key_runs(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                   range_offsets: int = RANGE_OFFSETS):
+    """Maintain run counts per offset range; each batch writes the rows it changed.
+    Read them with :func:`read_key_runs`. A checkpoint keeps its ``range_offsets``."""
+    q = (key_runs_stream(records, range_offsets).writeStream.outputMode("update")
          .foreachBatch(batch_writer(out)).option("checkpointLocation", checkpoint)
          .trigger(**(trigger or TWO_SECONDS)))
     return q.start()
 
 
+def read_key_runs(spark: SparkSession, out: str) -> DataFrame:
+    """(topic, partition, run_count) from what :func:`start_key_runs` wrote. A run
+    that goes on from one offset range into the next counts once."""
+    ranges = latest_per_key(read_batches(spark, out), ["topic", "partition", "range"], ["run_count", "first_key", "last_key"])
+    order = Window.partitionBy("topic", "partition").orderBy("range")
+    goes_on = F.lag("run_count").over(order).isNotNull() & F.lag("last_key").over(order).eqNullSafe(F.col("first_key"))
+    return (ranges.withColumn("run_count", F.col("run_count") - goes_on.cast("bigint"))
+                  .groupBy("topic", "partition").agg(F.sum("run_count").alias("run_count")))
