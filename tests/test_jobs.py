@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.manifest import manifest_load, manifest_upsert
 from tidewater.plans import manifest_jobs as MJ
+from tidewater.plans import sequence_reports as SR
 
 
 def test_upsert_is_idempotent_and_keeps_labels(spark, sf001):
@@ -42,3 +43,45 @@ def test_fare_ranking_keeps_order(spark, sf001, tmp_dir):
     present = [f for f in fares if f is not None]
     assert present == sorted(present, reverse=True)
     assert all(f is None for f in fares[len(present):])
+
+
+def _write_manifests(folder):
+    """Made-up manifest files, one of them long enough to be read in several splits."""
+    header = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    line = '{0},3,"Made, Up {0}",{1},30,0,0,T{0},{0}.5,,S'
+    for name, ids in (("a.csv", range(1, 2001)), ("b.csv", range(5001, 5004))):
+        rows = [line.format(i, "male" if i % 2 else "female") for i in ids]
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join([header, *rows]) + "\n")
+
+
+def test_reports_read_csv_files(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    _write_manifests(folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = MJ.csv_scan_inferred(spark, str(folder), csv=True).select("file_name", "line_no", "PassengerId").collect()
+        assert len(rows) == 2003
+        assert all(r.line_no == r.PassengerId % 5000 + 1 for r in rows)
+        families = MJ.family_report_job(spark, str(folder), str(tmp_path / "family"), csv=True)
+        assert families.count() == 2003
+        ports = MJ.port_report_job(spark, str(folder), str(tmp_path / "port"), csv=True)
+        assert [tuple(r) for r in ports.collect()] == [("s", 2003)]
+        fares = MJ.fare_ranking_job(spark, str(folder), str(tmp_path / "fare"), show=False, csv=True)
+        assert fares.first().Fare == 5003.5
+        _, counts = MJ.sex_split_job(spark, str(folder), str(tmp_path / "sex"), report=True, csv=True)
+        assert tuple(counts.first()) == (1002, 1001)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_sequence_files_are_counted(spark, tmp_path):
+    folder = tmp_path / "sequences"
+    (folder / "more").mkdir(parents=True)
+    (folder / "one.txt").write_text("a\na\n\na\nb\n")
+    (folder / "more" / "two.txt").write_text("a\nb\na\n")
+    (folder / "blank.txt").write_text("\n\n")
+    counts = SR.sequence_count_job(spark, str(folder), str(tmp_path / "counts"))
+    assert {tuple(r) for r in counts.collect()} == {("one.txt", 2), ("more/two.txt", 3), ("blank.txt", 0)}

@@ -4,7 +4,8 @@
 
 ``report`` is the name of a function in ``tidewater.plans`` (for example
 ``family_members`` or ``run_count``); ``python -m tidewater --list`` lists
-them. Spark settings come from ``spark-submit`` or the environment.
+them. With ``--csv``, manifest scans and reports read a folder of CSV files
+instead of tables. Spark settings come from ``spark-submit`` or the environment.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def main(argv=None) -> None:
     parser.add_argument("tables", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the reports")
+    parser.add_argument("--csv", action="store_true", help="the folder holds CSV manifest files")
     args = parser.parse_args(argv)
     found = reports()
     if args.list or not args.report:
@@ -46,11 +48,13 @@ def main(argv=None) -> None:
         return
     if args.report not in found or not args.tables or not args.output:
         parser.error("give a known report, the tables folder and an output folder")
+    if args.csv and "csv" not in inspect.signature(found[args.report]).parameters:
+        parser.error(f"{args.report} doesn't read CSV files")
     from pyspark.sql import SparkSession
     from tidewater.session import apply_scale_conf
     spark = SparkSession.builder.appName(f"tidewater-{args.report}").getOrCreate()
     apply_scale_conf(spark)
-    result = found[args.report](spark, args.tables)
+    result = found[args.report](spark, args.tables, **({"csv": True} if args.csv else {}))
     if isinstance(result, tuple):
         result = result[0]
     result.write.mode("overwrite").parquet(args.output)

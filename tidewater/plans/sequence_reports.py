@@ -9,6 +9,9 @@ from tidewater.functions.payloads import sequence_payload as payload
 from tidewater.operators import sequences as Q
 from tidewater.operators.relational import top_k
 from tidewater.plans.tables import load
+from tidewater.session import work_dir
+from tidewater.sources.files import relative_path
+from tidewater.sources.text import read_ordered_lines
 
 SEQ = ["file_name"]
 
@@ -18,6 +21,21 @@ def sequence_lines(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "sequence_lines")
 
 
+def sequence_count_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Runs of equal lines in each text file of a folder, written as a table.
+
+    Returns ``file_name``, the path below ``folder``, and ``run_count``. Blank lines
+    are left out; a file with no other lines has no runs.
+    """
+    every = read_ordered_lines(spark, folder, skip_blank=False).withColumn("file_name", relative_path(spark, "file_path", folder))
+    counts = Q.count_runs(every.where(F.col("value") != ""), SEQ, "pos", "value", per_sequence=True, bucket="block")
+    out = out or work_dir(spark, "sequence-counts")
+    (every.select("file_name").distinct().join(counts, "file_name", "left")
+          .select("file_name", F.coalesce("run_count", F.lit(0)).cast("bigint").alias("run_count"))
+          .write.mode("overwrite").parquet(out))
+    return spark.read.parquet(out)
+
+
 def run_count(spark, root):
     """Runs of equal consecutive values over all files."""
     return Q.count_runs(sequence_lines(spark, root), SEQ, "line_no", "value")
