@@ -24,6 +24,7 @@ STEPS = 300
 EXAMPLES = 384       # in each step
 TRAINING_TEXTS = 600  # for each language
 EXCERPT = 2_000       # characters
+RANKED_PARTS = 64
 STRETCH = 240        # bytes that are read in one go, and on either side of them
 CONTEXT = 16         # some that only warm the states up
 LETTER = regex.compile(r"\p{L}")
@@ -154,6 +155,9 @@ def train_language(labelled: DataFrame) -> LanguageModel:
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     place = F.pmod(F.col("hash"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
     rows = rows.withColumn("text", F.col("text").substr(place.cast("int"), F.lit(EXCERPT)))
+    # Groups of scan tasks are ranked first, so that no task gets what all of them offer.
+    in_part = F.row_number().over(Window.partitionBy("lang", "part").orderBy("hash"))
+    rows = rows.withColumn("part", F.spark_partition_id() % RANKED_PARTS).withColumn("rank", in_part).where(F.col("rank") <= TRAINING_TEXTS)
     found = rows.withColumn("rank", rank).where(F.col("rank") <= TRAINING_TEXTS).select("lang", "hash", "text").collect()
     found.sort(key=lambda r: (r["lang"], r["hash"], r["text"]))
     names = sorted({r["lang"] for r in found})
