@@ -108,6 +108,20 @@ def test_quality_follows_the_labels(spark, nothing):
     assert {r["score"] for r in score_quality(docs, none).collect()} == {0.5} and score_quality(nothing, none).count() == 0
 
 
+def test_quality_tells_texts_by_their_words(spark):
+    """Both kinds have the same word lengths, letters and punctuation."""
+    draw = random.Random(6)
+    pairs = [["".join(draw.choice("abcdefghij") for _ in range(n)) for _ in (0, 1)] for n in [2, 3, 4, 5, 6, 7, 8] * 30]
+    rows = []
+    for i in range(150):
+        some = draw.choices(pairs, k=40)
+        rows += [(2 * i + kind, " ".join(p[kind] for p in some) + ".", kind) for kind in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, truth int")
+    labels = docs.where("doc_id < 200").select("doc_id", F.col("truth").alias("quality"))
+    found = score_quality(docs.where("doc_id >= 200"), train_quality(docs, labels)).collect()
+    assert len(found) == 100 and all(r["predicted"] == r["truth"] for r in found)
+
+
 def test_language_of_invented_tongues(spark, nothing):
     def text(i, letters):
         draw = random.Random(i)
