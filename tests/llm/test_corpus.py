@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mixture
 from tests.llm.conftest import words
 from tidewater.llm import simhash
 from tidewater.llm.common import components
@@ -97,6 +98,27 @@ def test_mixture_takes_near_its_targets(docs, nothing, texts):
     assert {r[0] for r in whole} <= set(texts)
 
 
+def test_parts_of_a_mixture_carry_their_own_words(docs, texts):
+    key = lambda r: (r["source"] or "", r["row"], r["start"], r["shard"] or -1, r["slot"] or -1)
+    rows = sorted(mix(docs, block_words=16, shard_blocks=500, texts=True).collect(), key=key)
+    plain = sorted(mix(docs, block_words=16, shard_blocks=500).collect(), key=key)
+    assert [(*key(r), r["length"], r["at"]) for r in rows] == [(*key(r), r["length"], r["at"]) for r in plain]
+    assert all(len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")) == r["length"] for r in rows)
+    parts = defaultdict(dict)
+    for r in rows:
+        parts[r["source"], r["row"], r["doc_id"]][r["start"]] = r["text"]
+    assert all("".join(t or "" for _, t in sorted(found.items())) == (texts[doc] or "") for (_, _, doc), found in parts.items())
+
+
+def test_mixture_stage_cuts_a_long_document(spark):
+    docs = spark.createDataFrame([(i, words(i, 20_000 if i == 0 else 100), "ab"[i > 0], 0) for i in range(60)], "doc_id long, text string, source string, n_chars long")
+    taken, target = Counter(), {r["source"]: r["target"] for r in mix(docs).select("source", "target").distinct().collect()}
+    for r in mixture(spark, docs, "").collect():
+        taken[r["source"]] += len(r["text"].split())
+        assert r["n_chars"] == len(r["text"])
+    assert all(abs(taken[s] - target[s]) <= 512 for s in target)
+
+
 def test_quality_follows_the_labels(spark, nothing):
     rows = [(i, words(i, 60) if i % 2 else " ".join(w.upper() + "!!" for w in words(i, 60).split()), i % 2) for i in range(200)]
     docs = spark.createDataFrame([*rows, (900, None, None), (901, "", None)], "doc_id long, text string, truth int")

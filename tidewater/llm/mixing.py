@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tidewater.llm.common import running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 65_536
 MOST_SHARDS = 10_000
@@ -20,6 +21,14 @@ def word_count(text: str = "text"):
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def spans(text: str, first, words: int):
+    """The text cut after its word number ``first`` and then after every ``words``
+    more. White space stays with the word before it, at the start with the first."""
+    word = f"(?:{WORD}+{SPACE}*+)"  # possessive, so that long spans need no deep stack
+    pattern = F.concat(F.lit(f"^{SPACE}*+{word}{{1,"), first.cast("string"), F.lit(f"}}+|{word}{{1,{words}}}+"))
+    return F.regexp_extract_all(F.col(text), pattern, F.lit(0))
+
+
 def target_words(sizes: list[int], weights: list[float], share: float = 1.5, most: float = 2.0) -> list[float]:
     """Words to take from each source: ``share`` of all words, dealt by weight.
 
@@ -96,7 +105,8 @@ def source_targets(sized: DataFrame, cycle: tuple[float, ...], share: float, mos
 
 
 def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-        block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 17, whole: bool = False) -> DataFrame:
+        block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 17, whole: bool = False,
+        texts: bool = False) -> DataFrame:
     """Draw a mixture of ``share`` times all words, sources weighted by ``cycle``.
 
     Each source's documents, in a fixed pseudorandom order, form one run of words
@@ -109,14 +119,16 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.
     columns of docs but its text, ``size`` and ``source_size`` in words, ``target`` (that of
     the source), ``row`` (which numbers the source's documents), ``start`` and
     ``length`` in words, and ``shard``, ``slot``, ``at`` for its place in the
-    output. With ``whole``, documents aren't cut and keep their text: each goes
-    along with the block that holds its first word. Empty texts have one part of length 0, which is
-    drawn only with ``whole``. The same input gives the same mixture.
+    output. With ``texts``, each part has its own text. With ``whole``, documents
+    aren't cut and keep their text: each goes along with the block that holds its
+    first word, so that a source with a very long document can miss its target.
+    Empty texts have one part of length 0, which is drawn only with ``whole``. The
+    same input gives the same mixture.
     """
     spark = docs.sparkSession
     added = ["size", "source_size", "target", "row", "start", "length", "shard", "slot", "at"]
     sized = docs.drop(*added).withColumn("size", word_count())
-    if not whole:
+    if not whole and not texts:
         sized = sized.drop("text")
     targets = source_targets(sized.select("source", "size"), cycle, share, most)
     blocks = [-(-size // block_words) for _, size, _ in targets]
@@ -148,7 +160,12 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.
         parts = parts.withColumn("at", F.col("_offset") - F.col("_piece") * block_words)
     else:
         end = F.col("_offset") + F.greatest(F.col("size"), F.lit(1)) - 1
-        parts = ordered.withColumn("_piece", F.explode(F.sequence(first, F.floor(end / block_words))))
+        if texts:
+            cut = spans("text", block_words - F.col("_offset") % block_words, block_words)
+            cut = F.posexplode(F.when(F.col("size") > 0, cut).otherwise(F.array("text"))).alias("_nth", "text")
+            parts = ordered.select(*[c for c in ordered.columns if c != "text"], cut).withColumn("_piece", first + F.col("_nth")).drop("_nth")
+        else:
+            parts = ordered.withColumn("_piece", F.explode(F.sequence(first, F.floor(end / block_words))))
         begin = F.greatest(F.col("_offset"), F.col("_piece") * block_words)
         parts = parts.withColumns({"start": begin - F.col("_offset"), "at": begin - F.col("_piece") * block_words,
                                    "length": F.least(F.col("_offset") + F.col("size"), (F.col("_piece") + 1) * block_words) - begin})
