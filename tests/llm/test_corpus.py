@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import mixture
 from tests.llm.conftest import words
-from tidewater.llm import simhash
+from tidewater.llm import language, simhash
 from tidewater.llm.common import components
 from tidewater.llm.language import identify_language, train_language
 from tidewater.llm.mixing import mix, permuted, target_words
@@ -156,3 +156,12 @@ def test_language_of_invented_tongues(spark, nothing):
     assert found[900]["lang_pred"] == found[901]["lang_pred"] == "und" and len(found) == 122
     empty = train_language(docs.where("false"))
     assert {r["lang_pred"] for r in identify_language(docs, empty).collect()} == {"und"} and identify_language(docs.where("false"), model).count() == 0
+
+
+def test_copies_do_not_fill_the_language_sample(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(language, "train", lambda texts, labels, names: taught.extend(texts))
+    copied = min((words(i, 9) for i in range(50)), key=lambda t: xxhash.xxh64_intdigest(t.encode(), 42) ^ 1 << 63)
+    rows = [(words(i, 9), "x") for i in range(50)] + [(copied, "x")] * 700
+    train_language(spark.createDataFrame(rows, "text string, lang string").repartition(3))
+    assert sorted(taught) == sorted(words(i, 9).encode() for i in range(50))

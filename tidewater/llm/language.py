@@ -149,16 +149,18 @@ def train(texts: list[bytes], labels: np.ndarray, names: list[str], steps: int =
 
 def train_language(labelled: DataFrame) -> LanguageModel:
     """Fit on ``labelled`` (text, lang): for each language, excerpts of at most
-    2,000 characters from at most 600 texts, texts and places picked by hash.
-    Rows without a language or a letter are left out."""
+    2,000 characters from at most 600 different texts, texts and places picked by
+    hash. Rows without a language or a letter are left out."""
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    # Copies are removed and groups of tasks ranked first, so that no task gets what all of them offer.
+    picked = rows.select("lang", "hash").distinct().withColumn("part", F.spark_partition_id() % RANKED_PARTS)
+    for group in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        picked = picked.withColumn("rank", rank).where(F.col("rank") <= TRAINING_TEXTS)
     place = F.pmod(F.col("hash"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
-    rows = rows.withColumn("text", F.col("text").substr(place.cast("int"), F.lit(EXCERPT)))
-    # Groups of scan tasks are ranked first, so that no task gets what all of them offer.
-    in_part = F.row_number().over(Window.partitionBy("lang", "part").orderBy("hash"))
-    rows = rows.withColumn("part", F.spark_partition_id() % RANKED_PARTS).withColumn("rank", in_part).where(F.col("rank") <= TRAINING_TEXTS)
-    found = rows.withColumn("rank", rank).where(F.col("rank") <= TRAINING_TEXTS).select("lang", "hash", "text").collect()
+    excerpt = F.col("text").substr(place.cast("int"), F.lit(EXCERPT))
+    found = rows.join(F.broadcast(picked.select("lang", "hash")), ["lang", "hash"]).select("lang", "hash", excerpt.alias("text"))
+    found = found.groupBy("lang", "hash").agg(F.min("text").alias("text")).collect()
     found.sort(key=lambda r: (r["lang"], r["hash"], r["text"]))
     names = sorted({r["lang"] for r in found})
     if not names:
