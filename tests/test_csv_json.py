@@ -126,3 +126,11 @@ def test_lines_that_are_not_one_json_object(spark):
                                   "file_name string, line_no long, line string")
     reasons = {r["line_no"]: r["reason"] for r in staff_bad_records(lines).collect()}
     assert reasons == {**dict.fromkeys(range(len(bad)), "not_json"), len(bad): "bad_salary"}
+
+
+def test_objects_with_a_repeated_key_are_records(spark):
+    """Made-up lines; the last of several values counts."""
+    texts = ['{"name":"A","dept":"x","dept":"x","salary":2}', '{"name":"B","name":"C","salary":1,"salary":3.0}', '{"m":{"a":1,"a":2},"name":"D","salary":4}']
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(texts)], "file_name string, line_no long, line string")
+    assert sorted(tuple(r)[2:] for r in json_scan(lines).collect()) == [("A", 2), ("C", 3), ("D", 4)]
+    assert staff_bad_records(lines).count() == 0

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import itertools
-import os
 import random
 
 import pandas as pd
@@ -139,7 +138,7 @@ def test_segment_merge_matches_brute_force():
 
 
 def test_manifest_ingest_matches_batch_load(spark, tmp_dir, sf001):
-    from tidewater.operators.manifest import manifest_load
+    from tidewater.operators.manifest import manifest_bad_lines, manifest_load
     from tidewater.streaming.sources import MANIFEST_LINE_SCHEMA, read_file_stream
     lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
     names = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
@@ -154,7 +153,8 @@ def test_manifest_ingest_matches_batch_load(spark, tmp_dir, sf001):
     want = manifest_load(lines)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
-    assert os.path.isdir(f"{tmp_dir}/bad")
+    bad, expected = J.read_batches(spark, f"{tmp_dir}/bad").drop("batch_id"), manifest_bad_lines(lines)
+    assert bad.count() == expected.count() > 0 and bad.exceptAll(expected.select(*bad.columns)).count() == 0
 
 
 def test_default_two_second_trigger_processes_arrivals(spark, tmp_dir):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.payloads import epoch_millis, payload_number
+from tidewater.functions.payloads import DEFAULT_PREFIX, epoch_millis, payload_number
 from tidewater.operators.relational import one_row_per_key
 from tidewater.operators.sequences import count_runs, gaps, running_max_before
 
@@ -94,6 +94,22 @@ def publish_latency_quantiles(df: DataFrame, topics=tuple(CLOCK_TOPICS),
                       F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
 
 
+def producer_losses(df: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Per partition, what is missing among the running numbers that producers put into
+    payloads, from 0 up: ``last_number``, ``n_numbers``, ``n_missing`` and ``n_repeated``
+    (carried by several records).
+
+    Rows are grouped by number first, so that a busy partition spreads over all tasks.
+    Redelivered copies share their offset and don't make a number repeated.
+    """
+    pattern = "^\\Q" + prefix + r"\E(0|[1-9][0-9]*)\z"
+    number = F.when(F.col("value").rlike(pattern), F.substring("value", len(prefix) + 1, 1 << 30).try_cast("long"))
+    numbers = df.select("partition", "offset", number.alias("number")).where(F.col("number").isNotNull())
+    numbers = numbers.groupBy("partition", "number").agg((F.min("offset") != F.max("offset")).alias("repeated"))
+    found = numbers.groupBy("partition").agg(F.max("number").alias("last_number"), F.count("*").alias("n_numbers"), F.count_if("repeated").alias("n_repeated"))
+    return found.select("partition", "last_number", "n_numbers", (F.col("last_number") + 1 - F.col("n_numbers")).alias("n_missing"), "n_repeated")
+
+
 def key_runs(df: DataFrame) -> DataFrame:
     """Runs of consecutive records with the same key (null-safe) per topic
     partition, in offset order, redeliveries counted once."""
@@ -107,8 +123,8 @@ def late_records(df: DataFrame, bound_ms: int = 300000) -> DataFrame:
     A record's lateness is how far its timestamp trails the latest timestamp
     of any record with a smaller offset in the same partition, in whole
     milliseconds (0 if it does not trail). It is late when the lateness exceeds ``bound_ms``. Per topic
-    partition: distinct records, late records and the largest lateness in
-    milliseconds. Redeliveries count once.
+    partition: distinct records, late records and the largest lateness of a late
+    record in milliseconds (null if none is late). Redeliveries count once.
     """
     rows = running_max_before(df.select(*RECORD_KEY, "ts"), ["topic", "partition"], "offset",
                               "ts", distinct_rows=True)
@@ -120,4 +136,4 @@ def late_records(df: DataFrame, bound_ms: int = 300000) -> DataFrame:
                 .groupBy("topic", "partition")
                 .agg(F.count("*").alias("n_records"),
                      F.count_if(F.col("_late_us") > bound_ms * 1000).alias("n_late"),
-                     F.max("_late_ms").alias("max_lateness_ms")))
+                     F.max(F.when(F.col("_late_us") > bound_ms * 1000, F.col("_late_ms"))).alias("max_lateness_ms")))

@@ -13,6 +13,7 @@ from tidewater.functions.passengers import has_relatives as has_relatives_expr
 from tidewater.functions.passengers import lower_key as lower_key_expr
 from tidewater.functions.registry import (FAMILY_FUNCTION, PORT_FUNCTION, call,
                                           group_by_function, register_passenger_functions)
+from tidewater.operators import ages as A
 from tidewater.operators import passengers as P
 from tidewater.operators import relational as R
 from tidewater.operators import survival as S
@@ -203,6 +204,17 @@ def survival_model(spark, root, out: str | None = None, report: bool = False):
     return (back, metrics) if report else back
 
 
+def age_estimates(spark, root, report: bool = False):
+    """Estimated ages of passengers without one, and of a holdout whose known ages show
+    how good the estimates are. The mean errors are printed beside those of the median age;
+    with ``report``, their row is returned too."""
+    found = A.age_estimates(passengers(spark, root))
+    errors = A.age_errors(found)
+    errors.show()
+    found = found.select("PassengerId", "holdout", "estimated_age")
+    return (found, errors) if report else found
+
+
 def survival_by_title(spark, root):
     """Survival and mean age per name title."""
     return P.survival_by_title(passengers(spark, root))

@@ -7,6 +7,9 @@ apart from well-typed ones. All parsing runs in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,19 @@ from tidewater.functions.common import as_col
 from tidewater.operators.relational import select_where
 
 _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Let JSON objects repeat a key, in which case its last value counts. Holds for
+    what is added to a DataFrame inside, also when it runs later."""
+    before = spark.conf.get(_REPEATED_KEYS)
+    spark.conf.set(_REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REPEATED_KEYS, before)
 
 
 def parse_json_object(line) -> Column:
@@ -37,25 +53,31 @@ def string_field(v, path: str) -> Column:
     return F.when(json_type(v, path) == "STRING", F.try_variant_get(as_col(v), path, "string"))
 
 
+def is_number(v, path: str) -> Column:
+    """Whether the value at ``path`` is a JSON number; null when the key is missing."""
+    t = json_type(v, path)
+    found = F.lit(False)
+    for prefix in _NUMERIC_PREFIXES:
+        found = found | t.startswith(prefix)
+    return found
+
+
 def integral_field(v, path: str) -> Column:
     """The value at ``path`` as BIGINT when it is a JSON number with an integral
     value (4500 and 4500.0 both give 4500), else null."""
-    t = json_type(v, path)
-    is_number = F.lit(False)
-    for prefix in _NUMERIC_PREFIXES:
-        is_number = is_number | t.startswith(prefix)
     exact = F.try_variant_get(as_col(v), path, "decimal(38,19)")
     whole = F.try_variant_get(as_col(v), path, "bigint")
-    return F.when(is_number & (exact == F.floor(exact)), whole)
+    return F.when(is_number(v, path) & (exact == F.floor(exact)), whole)
 
 
 def staff_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse staff JSON lines: adds ``_json`` (object or null), ``name`` and ``salary``.
 
-    Blank lines are removed.
+    Blank lines are removed. Of a repeated key, the last value counts.
     """
     df = lines.where(F.trim(as_col(line_col)) != "")
-    df = df.withColumn("_json", parse_json_object(line_col))
+    with repeated_keys(lines.sparkSession):
+        df = df.withColumn("_json", parse_json_object(line_col))
     return (df.withColumn("name", string_field("_json", "$.name"))
               .withColumn("salary", integral_field("_json", "$.salary")))
 

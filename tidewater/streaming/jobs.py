@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.manifest import MANIFEST_NAMES, judged_lines
 from tidewater.operators.messages import RECORD_KEY
+from tidewater.sources.text import number_lines
 
 TWO_SECONDS = {"processingTime": "2 seconds"}
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -177,6 +178,19 @@ def start_manifest_ingest(lines: DataFrame, valid_out: str, bad_out: str, checkp
     return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def start_line_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write every line of arriving text files with its file name and its number,
+    counted from 1. ``lines`` comes from ``sources.read_line_stream``.
+
+    A file arrives whole in one batch, though many tasks may read it: the lines of its
+    parts are counted before they are numbered. Read them with :func:`read_batches`.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.select(F.col("file_name").alias("file_path"), "block", F.monotonically_increasing_id().alias("pos"), "value")
+        number_lines(placed).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
 def run_to_end(query: StreamingQuery, timeout_s: int | None = None) -> None:
     """Wait for a bounded (``availableNow``) run to finish and surface errors.
     With ``timeout_s``, stop it after that many seconds."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.files import file_name_below
 from tidewater.sources.topics import RECORD_SCHEMA
 
 MANIFEST_LINE_SCHEMA = T.StructType([
@@ -42,3 +43,15 @@ def read_record_stream(spark: SparkSession, path: str, topics: Iterable[str] | N
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
     return df
+
+
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of new text files anywhere below ``folder`` as a stream: ``file_name``
+    (the file's path below the folder), ``block`` (where the part of the file starts that
+    the line was read with) and ``value``. Only a line feed ends a line. As elsewhere in
+    Spark, files and folders whose names start with '.' or '_' are skipped."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(file_name_below(spark, "_metadata.file_path", folder).alias("file_name"),
+                                      F.col("_metadata.file_block_start").alias("block"), "value")
