@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -28,6 +30,15 @@ def test_segments_give_the_ids_of_whole_texts(name, texts):
         assert [x.tolist() for x in encoder.ids(some)] == (expected if some is texts else expected[::-1])
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_ids_of_odd_texts(name):
+    """Made-up texts of white space, marks, contractions and rare letters side by side."""
+    draw = random.Random(8)
+    pool = ["'s", "'T", "'ll", " ", "  ", "\n", "\t", "\r\n", "\x85", "\xa0", "é", "É", "İ", "ß", "ſ", "Å", "日", "🙂", "e\u0301", "1", "½", "<|endoftext|>", "<|", "_", "WORLD", "x" * 30, "٣", "ªº", "\x1c"]
+    odd = ["".join(draw.choice(pool) for _ in range(draw.randint(1, 14))) for _ in range(5000)]
+    assert [x.tolist() for x in Encoder(tokenizer_file(name)).ids(odd)] == encoded(name, odd)
+
+
 def test_counts(docs, nothing, texts):
     rows = count_tokens(docs, tokenizer_file(BYTES)).collect()
     expected = encoded(BYTES, texts)

@@ -9,19 +9,44 @@ emptied and filled anew, which costs time and changes no result.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tidewater.llm.merging import PRETOKEN, PairMerger
+
 TABLE_SIZE = 1_000_000
 LONGEST_SEGMENT = 200
 
 
+# Characters that all versions of Unicode treat alike, in composed form.
+PLAIN = re.compile("[\t\n\r\x20-\x7e\xa1-\xac\xae-\u024f]*")
+WORD_NORMALIZER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+
+
+def pretokens(definition: dict) -> Callable[[str], list[str]] | None:
+    """How a byte-level tokenizer cuts a plain text into pre-tokens, or None if its
+    definition asks for steps that aren't known here."""
+    steps, model = definition["pre_tokenizer"], definition["model"]
+    if model["type"] != "BPE" or model.get("dropout") or model.get("continuing_subword_prefix") or model.get("ignore_merges"):
+        return None
+    if definition["normalizer"] is None and steps["type"] == "ByteLevel" and steps["use_regex"] and not steps["add_prefix_space"]:
+        return PRETOKEN.findall
+    if (definition["normalizer"] or {}).get("normalizers") == WORD_NORMALIZER and [s["type"] for s in steps.get("pretokenizers", [])] == ["Split", "ByteLevel"]:
+        cut, level = steps["pretokenizers"]
+        if cut["behavior"] == "Removed" and cut["invert"] and "Regex" in cut["pattern"] and not level["use_regex"] and not level["add_prefix_space"]:
+            word = regex.compile(cut["pattern"]["Regex"])
+            return lambda text: word.findall(text.lower())
+    return None
+
+
 class SegmentTable:
     """Numbers for segments, and ragged values for each number.
 
@@ -83,7 +108,7 @@ class SegmentTable:
             self.clear()
             return self.numbers(texts, again=True)
         if new:
-            self.add(sorted(new, key=lambda k: k[:1] != " "))
+            self.add([*(k for k in new if k[:1] == " "), *(k for k in new if k[:1] != " ")])
         out = []
         for found, missing, whole in held:
             if missing and not whole:
@@ -110,11 +135,50 @@ class Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        kinds = json.dumps(json.loads(definition)["pre_tokenizer"])
-        self.table = SegmentTable(self._resolve, keeps_space='"use_regex": true' in kinds)
+        parsed = json.loads(definition)
+        self.special = [t["content"] for t in parsed["added_tokens"]]
+        self.split = pretokens(parsed)
+        self.merger = PairMerger(parsed) if self.split else None
+        self.table = SegmentTable(self._resolve, keeps_space='"use_regex": true' in json.dumps(parsed["pre_tokenizer"]))
 
     def _resolve(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of many segments from a few calls: the library reports where in
+        """Ids of many segments: those of plain characters are merged in arrays, the
+        library encodes the others."""
+        if not self.merger:
+            return self._encode(texts)
+        together = "".join(texts)
+        plain = np.ones(len(texts), bool)
+        if not PLAIN.fullmatch(together):
+            plain = np.array([m is not None for m in map(PLAIN.fullmatch, texts)])
+        if any(s in together for s in self.special):
+            plain &= [not any(s in t for s in self.special) for t in texts]
+        if plain.all():
+            return self._merge(texts)
+        # White space at a segment's edge would run into that of the next one.
+        edge = np.array([t[-1:].isspace() or t[1:2].isspace() for t in texts])
+        parts = [(np.flatnonzero(plain), self._merge), (np.flatnonzero(~plain & ~edge), self._encode), (np.flatnonzero(~plain & edge), self._encode_each)]
+        found = [(at, *of([texts[i] for i in at])) for at, of in parts if len(at)]
+        lengths, owner = np.zeros(len(texts), np.int64), np.concatenate([np.repeat(at, n) for at, _, n in found])
+        for at, _, n in found:
+            lengths[at] = n
+        return np.concatenate([values for _, values, _ in found])[np.argsort(owner, kind="stable")], lengths
+
+    def _merge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = list(map(self.split, texts))
+        many = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        if not many.any():
+            return np.zeros(0, np.uint32), many
+        counts, symbols = self.merger.merge([x.encode() for p in pieces for x in p])
+        before = np.r_[0, np.cumsum(counts)]
+        ends = np.cumsum(many)
+        return symbols.astype(np.uint32), before[ends] - before[ends - many]
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of segments from a few calls: the library reports where in
         the joined string each id starts. A text's first segment has no space
         that parts it from others, comes first here and is encoded on its own."""
         gap = 0 if self.table.keeps_space else 1

@@ -10,91 +10,26 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from tidewater.llm.merging import PRETOKEN, PairMerger
 from tidewater.llm.segments import SegmentTable, annotated
 
-PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-NONE = np.int64(1 << 40)
-
-
-def byte_letters() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary:
-    printable ones stand for themselves, the others follow from U+0100 on."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class MergeCounter:
     """Counts of a byte-level pair-merging tokenizer, from its JSON definition.
 
-    Distinct segments of texts are resolved once: their pre-tokens lie in one
-    array of symbols, and in each round every pre-token merges its pair of the
-    lowest rank, all at the same time.
+    Distinct segments of texts are resolved once, many at a time.
     """
 
     def __init__(self, definition: str):
         model = json.loads(definition)
         self.special = [t["content"] for t in model["added_tokens"]]
         self.split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
-        vocab = model["model"]["vocab"]
-        self.of_byte = np.zeros(256, np.int64)
-        for letter, byte in byte_letters().items():
-            self.of_byte[byte] = vocab[letter]
-        merges = [m if isinstance(m, list) else m.split(" ") for m in model["model"]["merges"]]
-        keys = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], np.int64)
-        order = np.argsort(keys)
-        self.keys, self.ranks = keys[order], order
-        self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.merger = PairMerger(model)
         self.table = SegmentTable(self._resolve, keeps_space=True)
 
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-        return np.where(self.keys[at] == pairs, self.ranks[at], NONE)
-
-    def merge(self, pretokens: list[bytes]) -> np.ndarray:
-        """How many symbols are left of each pre-token."""
-        lengths = np.fromiter(map(len, pretokens), np.int64, len(pretokens))
-        out = lengths.copy()
-        symbols = self.of_byte[np.frombuffer(b"".join(pretokens), np.uint8)]
-        owner = np.repeat(np.arange(len(pretokens)), lengths)
-        pairs = np.full(len(symbols), NONE)
-        inside = np.flatnonzero(owner[:-1] == owner[1:])
-        pairs[inside] = self.rank(symbols[inside], symbols[inside + 1])
-        while len(symbols):
-            starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            sizes = np.diff(np.r_[starts, len(owner)])
-            lowest = np.minimum.reduceat(pairs, starts)
-            out[owner[starts]] = sizes
-            active = lowest < NONE
-            if not active.all():  # the others are final
-                keep = np.repeat(active, sizes)
-                symbols, owner, pairs, lowest, sizes = symbols[keep], owner[keep], pairs[keep], lowest[active], sizes[active]
-                if not len(symbols):
-                    break
-            hit = pairs == np.repeat(lowest, sizes)
-            at = np.flatnonzero(hit)
-            if (hit[1:] & hit[:-1]).any():  # of pairs that overlap, as in "aaa", every other one from the left
-                run = np.flatnonzero(np.r_[True, np.diff(at) > 1])
-                at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.r_[run, len(at)]))) % 2 == 0]
-            symbols[at] = self.merged[pairs[at]]
-            gone = np.zeros(len(symbols), bool)
-            gone[at + 1] = True
-            changed = np.zeros(len(symbols), bool)
-            changed[at] = True
-            symbols, owner, pairs, changed = symbols[~gone], owner[~gone], pairs[~gone], changed[~gone]
-            changed[:-1] |= changed[1:]  # the pair before a merged symbol is new, too
-            new = np.flatnonzero(changed)
-            pairs[new] = NONE
-            new = new[new < len(symbols) - 1]
-            new = new[owner[new] == owner[new + 1]]
-            pairs[new] = self.rank(symbols[new], symbols[new + 1])
-        return out
-
     def _resolve(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces = [PRETOKEN.findall(t) for t in texts]
         many = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        counts = self.merge([x.encode() for p in pieces for x in p])
+        counts, _ = self.merger.merge([x.encode() for p in pieces for x in p])
         ends = np.r_[0, np.cumsum(counts)]
         at = np.cumsum(many)
         return (ends[at] - ends[at - many]).astype(np.uint32), np.ones(len(texts), np.int64)

@@ -74,7 +74,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
         for batch in batches:
             yield pa.record_batch([pa.array(serialized(batch["text"].to_pylist()), pa.binary())], ["ids"])
 
-    short = docs.where(F.length("text") <= SHORT_TEXT).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(DICTIONARY_DOCS)
+    # Hashes are ranked without their texts, so that only those of the chosen leave the scan.
+    short = docs.where(F.length("text") <= SHORT_TEXT).withColumn("pick", F.xxhash64("doc_id", "text"))
+    chosen = short.select("pick").orderBy("pick").limit(DICTIONARY_DOCS)
+    short = short.join(F.broadcast(chosen), "pick", "left_semi").dropDuplicates(["pick"]).select("text")
     shared = train_dictionary(sorted(bytes(r[0]) for r in short.mapInArrow(samples, "ids binary").collect()))
     digest = hashlib.sha256(shared).digest()
     fs, root = _opened(folder)
