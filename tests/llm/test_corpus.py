@@ -94,7 +94,7 @@ def test_mixture_takes_near_its_targets(docs, nothing, texts):
     again = mix(docs, block_words=16, shard_blocks=500).collect()
     assert sorted(map(key, rows)) == sorted(map(key, again))
     assert mix(nothing).count() == 0 and mix(nothing, whole=True).count() == 0
-    whole = mix(docs, block_words=16, whole=True).where("shard is not null").select("text").distinct().collect()
+    whole = mix(docs, block_words=16, whole=True, longest=1).where("shard is not null").select("text").distinct().collect()
     assert {r[0] for r in whole} <= set(texts)
 
 
@@ -110,13 +110,18 @@ def test_parts_of_a_mixture_carry_their_own_words(docs, texts):
     assert all("".join(t or "" for _, t in sorted(found.items())) == (texts[doc] or "") for (_, _, doc), found in parts.items())
 
 
-def test_mixture_stage_cuts_a_long_document(spark):
-    docs = spark.createDataFrame([(i, words(i, 20_000 if i == 0 else 100), "ab"[i > 0], 0) for i in range(60)], "doc_id long, text string, source string, n_chars long")
-    taken, target = Counter(), {r["source"]: r["target"] for r in mix(docs).select("source", "target").distinct().collect()}
+def test_mixture_stage_keeps_documents_together(spark):
+    """One document holds most of its source; the others must come out uncut."""
+    docs = spark.createDataFrame([(i, words(i, 60_000 if i == 0 else 100 + 1900 * (i % 7 == 0)), "ab"[i % 2], 0) for i in range(600)], "doc_id long, text string, source string, n_chars long")
+    given = {r["doc_id"]: r["text"] for r in docs.collect()}
+    taken, target = Counter(), {r["source"]: (r["source_size"], r["target"]) for r in mix(docs).select("source", "source_size", "target").distinct().collect()}
+    parts = defaultdict(set)
     for r in mixture(spark, docs, "").collect():
         taken[r["source"]] += len(r["text"].split())
-        assert r["n_chars"] == len(r["text"])
-    assert all(abs(taken[s] - target[s]) <= 512 for s in target)
+        assert r["n_chars"] == len(r["text"]) and (r["text"] == given[r["doc_id"]] or r["doc_id"] == 0)
+        parts[r["doc_id"]].add(r["text"])
+    assert all(abs(taken[s] - t) < 0.15 * t for s, (_, t) in target.items())
+    assert len(parts[0]) > 3 and all(p in given[0] for p in parts[0]) and len(parts) > 500
 
 
 def test_quality_follows_the_labels(spark, nothing):

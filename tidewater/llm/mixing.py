@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -21,11 +21,12 @@ def word_count(text: str = "text"):
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def spans(text: str, first, words: int):
+def spans(text: str, first, words):
     """The text cut after its word number ``first`` and then after every ``words``
     more. White space stays with the word before it, at the start with the first."""
     word = f"(?:{WORD}+{SPACE}*+)"  # possessive, so that long spans need no deep stack
-    pattern = F.concat(F.lit(f"^{SPACE}*+{word}{{1,"), first.cast("string"), F.lit(f"}}+|{word}{{1,{words}}}+"))
+    many = words.cast("string") if isinstance(words, Column) else F.lit(str(words))
+    pattern = F.concat(F.lit(f"^{SPACE}*+{word}{{1,"), first.cast("string"), F.lit(f"}}+|{word}{{1,"), many, F.lit("}+"))
     return F.regexp_extract_all(F.col(text), pattern, F.lit(0))
 
 
@@ -106,7 +107,7 @@ def source_targets(sized: DataFrame, cycle: tuple[float, ...], share: float, mos
 
 def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
         block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 17, whole: bool = False,
-        texts: bool = False) -> DataFrame:
+        texts: bool = False, longest: float = 0.05) -> DataFrame:
     """Draw a mixture of ``share`` times all words, sources weighted by ``cycle``.
 
     Each source's documents, in a fixed pseudorandom order, form one run of words
@@ -120,8 +121,9 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.
     the source), ``row`` (which numbers the source's documents), ``start`` and
     ``length`` in words, and ``shard``, ``slot``, ``at`` for its place in the
     output. With ``texts``, each part has its own text. With ``whole``, documents
-    aren't cut and keep their text: each goes along with the block that holds its
-    first word, so that a source with a very long document can miss its target.
+    stay together and keep their text: each goes along with the block that holds its
+    first word. Only those that hold more than ``longest`` of their source's words are
+    cut into parts of that size, since the source would miss its target with them.
     Empty texts have one part of length 0, which is drawn only with ``whole``. The
     same input gives the same mixture.
     """
@@ -150,13 +152,21 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.
         F.xxhash64(F.lit(seed), "number", "draw").alias("_mixed"), "draw")
     drawn = running_totals(drawn, "shard", ["_mixed", "_number", "draw"], {"slot": F.lit(1).cast("long")}).drop("_mixed", "draw")
 
-    ordered = running_totals(sized, "source", ["doc_id", "size"], {"_offset": F.col("size"), "row": F.lit(1).cast("long")})
+    if whole:
+        sized = sized.join(named.select("_source", F.greatest(F.lit(block_words), F.ceil(F.col("source_size") * longest)).alias("_most")), F.col("source").eqNullSafe(F.col("_source")))
+        cut = F.when(F.col("size") > F.col("_most"), spans("text", F.col("_most"), F.col("_most"))).otherwise(F.array("text"))
+        kept = [c for c in sized.columns if c not in ("text", "_source", "_most")]
+        sized = sized.select(*kept, "_most", F.posexplode(cut).alias("_nth", "text"))
+        sized = sized.withColumns({"start": F.col("_nth") * F.col("_most"), "_words": F.least(F.col("size") - F.col("_nth") * F.col("_most"), F.greatest("_most", F.lit(0)))}).drop("_most", "_nth")
+    else:
+        sized = sized.withColumn("_words", F.col("size"))
+    ordered = running_totals(sized, "source", ["doc_id", "size", *(["start"] if whole else [])], {"_offset": F.col("_words"), "row": F.lit(1).cast("long")})
     ordered = ordered.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "blocks")
     first = F.floor(F.col("_offset") / block_words)
     if whole:
         # An empty text at the end of its source stands behind the last block.
         last = F.greatest(F.lit(0), F.ceil(F.col("source_size") / block_words) - 1)
-        parts = ordered.withColumns({"_piece": F.least(first, last).cast("long"), "start": F.lit(0).cast("long"), "length": F.col("size")})
+        parts = ordered.withColumns({"_piece": F.least(first, last).cast("long"), "length": F.col("_words")})
         parts = parts.withColumn("at", F.col("_offset") - F.col("_piece") * block_words)
     else:
         end = F.col("_offset") + F.greatest(F.col("size"), F.lit(1)) - 1
@@ -172,4 +182,4 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.
     match = (F.col("number") == F.col("_number")) & (F.col("_piece") == F.col("_block"))
     if not whole:
         match &= F.col("size") > 0
-    return parts.join(drawn, match, "left").drop("number", "_number", "_piece", "_block", "_offset")
+    return parts.join(drawn, match, "left").drop("number", "_number", "_piece", "_block", "_offset", "_words")
