@@ -49,9 +49,10 @@ def near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop parts of documents so that the sources meet their weights.
-    Each drawn part is a row with its own text and length."""
-    drawn = mix(docs, texts=True).where(F.col("shard").isNotNull())
+    """Repeat and drop documents so that the sources meet their weights. Only those that
+    make up over a twentieth of their source are cut; each part is a row with its own
+    text and length."""
+    drawn = mix(docs, whole=True).where(F.col("shard").isNotNull())
     return drawn.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
