@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidewater.sources.csv_text import (csv_fields, parse_csv_lines, positional_columns, read_csv,
                                         write_csv)
 from tidewater.sources.json_text import json_scan, staff_bad_records
-from tidewater.operators.manifest import manifest_bad_lines, manifest_load
+from tidewater.operators.manifest import judged_lines, manifest_bad_lines, manifest_load, write_judged
 
 HEADER = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 LINES_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp"
@@ -61,6 +61,18 @@ def test_manifest_validation_reasons(spark):
     assert bad == {3: "missing_id", 4: "bad_number", 5: "field_count"}
 
 
+def test_one_pass_writes_valid_rows_and_the_quarantine(spark, sf001, tmp_dir):
+    lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
+    for got, want in zip(write_judged(lines, f"{tmp_dir}/all"), (manifest_load(lines), manifest_bad_lines(lines))):
+        assert got.columns == want.columns and got.count() > 0
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    valid, bad = write_judged(lines.where("false"), f"{tmp_dir}/none")
+    assert valid.count() == bad.count() == 0
+    # Each line is split into fields once, and so is each file's header.
+    plan = judged_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 2
+
+
 def test_csv_round_trip_keeps_quotes_spaces_and_nulls(spark, tmp_dir):
     rows = [(1, 'Doe, "Jack"', " lead", "trail ", ""), (2, None, "x", None, "a,b")]
     schema = "id bigint, a string, b string, c string, d string"

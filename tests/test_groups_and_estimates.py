@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators.groups import ticket_cabin_groups
+from tidewater.operators.groups import connected_components, shared_tokens, ticket_cabin_groups
 from tidewater.operators.messages import (approx_distinct_keys_per_topic, key_heavy_hitters,
                                           publish_latency_quantiles)
 from tidewater.operators.passengers import approx_distinct_families, fare_quantiles_by_class
+from tidewater.operators.relational import join_counted
 
 P_SCHEMA = "PassengerId bigint, Ticket string, Cabin string"
 
@@ -32,6 +33,27 @@ def test_long_chain_converges(spark):
     assert tuple(got) == (0, n)
 
 
+def test_a_token_of_many_passengers_is_split(spark):
+    edges = spark.range(3000).selectExpr("id", "if(id < 2500, 'T:all', concat('T:', id div 2)) token")
+    split = shared_tokens(edges, often=100)
+    assert split.groupBy("token").count().agg(F.max("count")).first()[0] < 200
+    labels = dict(connected_components(edges.select("id"), split).collect())
+    assert labels == {i: 0 if i < 2500 else i - i % 2 for i in range(3000)}
+
+
+def test_a_frequent_key_stays_spread_when_joined(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(0, 110_000, 1, 8).selectExpr("if(id < 100000, 7, id) key", "id")
+        joined = join_counted(rows, rows.groupBy("key").count(), "key")
+        assert joined.agg(F.count("*"), F.sum("id"), F.max("count")).first()[:] == (110_000, 110_000 * 109_999 // 2, 100_000)
+        largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert largest < 30_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def _rel(a, b):
     return abs(a - b) / max(abs(b), 1e-9)
 

@@ -2,10 +2,10 @@
 
 Connected components are found on the bipartite graph of passengers and
 link tokens (``T:<ticket>``, ``C:<cabin>``) by hooking and pointer jumping.
-Each round is a few partially aggregated joins; a token shared by a very
-large share of passengers is folded by the aggregate, and adaptive
-execution splits skewed join partitions. Every round is checkpointed to the shared checkpoint folder so
-plans stay short and a lost executor only repeats one round.
+Each round is a few partially aggregated joins. A token shared by very many
+passengers is first split into parts that a common token ties together, so
+no task gets all of its passengers. Every round is checkpointed to the shared
+checkpoint folder, so plans stay short and a lost executor only repeats one round.
 """
 
 from __future__ import annotations
@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.passengers import distinct_passengers
+from tidewater.operators.relational import join_counted
 from tidewater.session import cut_lineage
 
+OFTEN = 65_536
+
 
 def cabin_tokens(cabin="Cabin"):
     """Space-separated parts of the cabin text that contain a digit."""
@@ -35,6 +38,24 @@ def link_tokens(people: DataFrame) -> DataFrame:
     return tickets.unionByName(cabins).distinct()
 
 
+def shared_tokens(edges: DataFrame, often: int = OFTEN) -> DataFrame:
+    """The edges (``id``, ``token``) of tokens that tie two or more nodes.
+
+    A token of more than ``often`` nodes is split by a hash of the node into parts of
+    about that many. The smallest node of each part also holds the token itself, so
+    the same nodes stay connected.
+    """
+    counts = edges.groupBy("token").count()
+    frequent = F.broadcast(counts.where(F.col("count") > often))
+    shared = counts.where((F.col("count") > 1) & (F.col("count") <= often)).select("token")
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / often))
+    parts = edges.join(frequent, "token").select("id", "token", F.concat_ws("#", "token", part).alias("part"))
+    heads = parts.groupBy("token", "part").agg(F.min("id").alias("id"))
+    return (edges.join(shared, "token", "left_semi").select("id", "token")
+                 .unionByName(parts.select("id", F.concat(F.lit("part "), "part").alias("token")))
+                 .unionByName(heads.select("id", "token")))
+
+
 def _jump(parents: DataFrame) -> DataFrame:
     """One pointer-doubling step: every node points to its parent's parent."""
     up = parents.select(F.col("id").alias("_pid"), F.col("parent").alias("_grand"))
@@ -58,8 +79,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     logarithmic in the component diameter. Tokens of a single node link nothing
     and stay out, as do nodes without a shared token.
     """
-    shared = edges.groupBy("token").count().where("count > 1").select("token")
-    edges = cut_lineage(edges.join(shared, "token", "left_semi"))
+    edges = cut_lineage(shared_tokens(edges))
     parents = cut_lineage(edges.select("id").distinct().select("id", F.col("id").alias("parent")))
     while True:
         linked = edges.join(parents, "id")
@@ -87,7 +107,7 @@ def ticket_cabin_groups(df: DataFrame) -> DataFrame:
     nodes = people.select(F.col("PassengerId").alias("id"))
     labels = connected_components(nodes, link_tokens(people))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return (labels.join(sizes, "label")
+    return (join_counted(labels, sizes, "label", "group_size")
                   .select(F.col("id").alias("PassengerId"),
                           F.col("label").cast("bigint").alias("group_id"),
                           F.col("group_size")))

@@ -77,6 +77,20 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.distinct()
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str = "count",
+                 often: int = 65_536) -> DataFrame:
+    """``rows`` joined with ``counted``, an aggregate of them with one row per ``key``
+    and the number of rows that hold it as ``count``.
+
+    Adaptive execution does not split a join with an aggregate on the same key, so a
+    frequent key would gather its rows in one task. Keys of more than ``often`` rows are
+    therefore sent to all tasks; there is at most one of them for that many rows.
+    """
+    frequent = F.broadcast(counted.where(F.col(count) > often))
+    others = rows.join(frequent, key, "left_anti")
+    return rows.join(frequent, key).unionByName(others.join(counted.where(F.col(count) <= often), key))
+
+
 def top_k(df: DataFrame, k: int, order: Sequence, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with their 1-based rank.
 

@@ -93,12 +93,14 @@ def field_is_valid(text, dtype: str) -> Column:
 
 
 def prepared_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no",
-                   line_col: str = "line", header: bool = True) -> DataFrame:
+                   line_col: str = "line", header: bool = True,
+                   names: Sequence[str] = tuple(name for name, _ in MANIFEST_COLUMNS)) -> DataFrame:
     """Lines with the final CR dropped, blank lines removed and, with a header,
     the header lines marked.
 
-    Adds ``text`` (the prepared line) and, with ``header``, ``is_header`` and the
-    header's fields as ``header``. The header of a file is its first line. Lines
+    Adds ``text`` (the prepared line) and, with ``header``, ``is_header`` and
+    ``header``: the place of each of ``names`` in the file's header, found once a file
+    (0 if it isn't there). The header of a file is its first line. Lines
     equal to it anywhere in the file are headers again (files concatenated
     upstream) and are not records.
     """
@@ -106,8 +108,10 @@ def prepared_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: s
     if header:
         firsts = lines.groupBy(file_col).agg(F.min(line_no_col).alias(line_no_col))
         firsts = (df.join(firsts, [file_col, line_no_col])
-                    .select(file_col, F.col("text").alias("_header"), csv_fields("text").alias("header"))
-                    .distinct())
+                    .select(file_col, F.col("text").alias("_header")).distinct()
+                    .withColumn("_fields", csv_fields("_header"))
+                    .select(file_col, "_header", F.struct(*[
+                        F.array_position("_fields", F.lit(n)).cast("int").alias(n) for n in names]).alias("header")))
         df = df.join(firsts, on=file_col, how="left")
         df = df.withColumn("is_header", F.col("text") == F.col("_header")).drop("_header")
     return df.where(F.col("text") != "")
@@ -115,7 +119,7 @@ def prepared_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: s
 
 def named_field(fields: str, name: str, header: str = "header") -> Column:
     """The field that stands where ``name`` stands in the header; null without one."""
-    place = F.array_position(header, F.lit(name)).cast("int")
+    place = F.col(header).getField(name)
     return F.when(place > 0, F.get(fields, place - 1))
 
 
@@ -134,7 +138,7 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = tuple
     with fewer fields has nulls for the missing ones and extra fields are
     ignored. Output: file, line number, ``keep`` columns, then ``columns``.
     """
-    df = prepared_lines(lines, file_col, line_no_col, line_col, header)
+    df = prepared_lines(lines, file_col, line_no_col, line_col, header, [name for name, _ in columns])
     if header:
         df = df.where(~F.col("is_header"))
     df = df.withColumn("_f", csv_fields("text"))
