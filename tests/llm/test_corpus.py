@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import mixture
 from tests.llm.conftest import words
 from tidewater.llm import language, simhash
-from tidewater.llm.common import components
+from tidewater.llm.common import components, tied
 from tidewater.llm.language import identify_language, train_language
 from tidewater.llm.mixing import mix, permuted, target_words
 from tidewater.llm.quality import score_quality, train_quality
@@ -170,3 +170,16 @@ def test_copies_do_not_fill_the_language_sample(spark, monkeypatch):
     rows = [(words(i, 9), "x") for i in range(50)] + [(copied, "x")] * 700
     train_language(spark.createDataFrame(rows, "text string, lang string").repartition(3))
     assert sorted(taught) == sorted(words(i, 9).encode() for i in range(50))
+
+
+def test_a_large_group_is_spread_over_tasks(spark):
+    """One node links 100,000 others, without Spark choosing broadcasts itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = spark.range(1, 110_001, 1, 8).selectExpr("if(id <= 100000, 0, id + 1000000) a", "id b")
+        assert tied(links).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000
+        found = components(links).groupBy("root").count()
+        assert found.agg(F.count("*"), F.max("count"), F.min("count")).first()[:] == (10_001, 100_001, 2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -33,6 +33,20 @@ def test_ball_trees_are_exact(vectors):
     assert largest_products(table.where("false"), table.where("false"), "v").count() == 0
 
 
+@pytest.mark.parametrize("size, k", [(1e5, 10), (1e6, 10), (1e9, 3)])
+def test_products_of_large_vectors_are_exact(spark, size, k):
+    rows = (np.random.default_rng(3).standard_normal((700, 16)) * size / 4).round(3)
+    rows[100:130] = rows[100]  # ties
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, v array<double>")
+    whole = [[int(x) for x in np.floor(r * 1024)] for r in rows]
+    want, most = {}, 2 ** 63 - 1
+    for q in range(0, 700, 100):
+        scores = [(-max(-most, min(most, sum(a * b for a, b in zip(whole[q], r)))), i) for i, r in enumerate(whole) if i != q]
+        want |= {(q, n + 1): (i, -score) for n, (score, i) in enumerate(sorted(scores)[:k])}
+    found = largest_products(table, table.where("vec_id % 100 = 0"), "v", k).collect()
+    assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found} == want
+
+
 def test_hashing_finds_most_neighbours(vectors):
     table, rows = vectors
     found = near_products(table, table.where("vec_id % 20 = 1 and vec_id < 5000"), "v").collect()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tidewater.operators.relational import join_counted
 from tidewater.session import work_dir
 
 BUCKET_BITS = 12
@@ -60,6 +61,13 @@ def running_totals(df: DataFrame, group: str, order: list[str | Column], totals:
         "_hash", "_range", "_group", "_at", *[f"_{what}_{k}" for k in totals for what in ("add", "base")])
 
 
+def tied(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) with ``least``, the smallest b of their a. A node with very many
+    partners stays spread over the tasks that read them."""
+    least = pairs.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("partners"))
+    return join_counted(pairs, least, "a", "partners").drop("partners")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): root is the smallest node
     that links reach.
@@ -68,10 +76,6 @@ def components(links: DataFrame) -> DataFrame:
     then every node and its smaller neighbours, are tied to the smallest of them.
     Each round is written to the shared checkpoint folder.
     """
-    def tied(pairs: DataFrame) -> DataFrame:
-        least = pairs.groupBy("a").agg(F.min("b").alias("least"))
-        return pairs.join(least, "a")
-
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
     while True:

@@ -61,8 +61,8 @@ def near_products(vectors: DataFrame, queries: DataFrame, column: str, k: int =
 
     ``vectors`` and ``queries`` have vec_id and ``column``. A query's own row isn't
     a candidate; ties go to smaller ids. Every row is indexed. Vectors that are
-    null or zero, or hold nulls or non-finite numbers, take no part; repeated ids
-    count once.
+    null or zero, hold nulls or non-finite numbers, or have another length than most
+    take no part; repeated ids count once.
     """
     ready = usable(vectors, column, nonzero=True)
     longest = ready.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()[0]

@@ -75,7 +75,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, search: Search, scor
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
         query_ids, query_rows = arrays(part.to_batches())
         floor = np.full(len(query_ids), -np.inf)
-        if first and len(query_ids):
+        if first and rows and len(query_ids):
             ids, some = arrays(vectors.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(first).toArrow().to_batches())
             for i, (_, scores) in enumerate(search(ids, some, query_ids, query_rows, floor.copy())):
                 if len(scores) == k:
