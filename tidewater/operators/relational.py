@@ -83,12 +83,16 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str, count: str = "co
     and the number of rows that hold it as ``count``.
 
     Adaptive execution does not split a join with an aggregate on the same key, so a
-    frequent key would gather its rows in one task. Keys of more than ``often`` rows are
-    therefore sent to all tasks; there is at most one of them for that many rows.
+    frequent key would gather its rows in one task. A key of more than ``often`` rows is
+    therefore dealt into parts of about an eighth of that. All tasks are told these
+    keys; there is at most one for that many rows.
     """
-    frequent = F.broadcast(counted.where(F.col(count) > often))
-    others = rows.join(frequent, key, "left_anti")
-    return rows.join(frequent, key).unionByName(others.join(counted.where(F.col(count) <= often), key))
+    parts = F.when(F.col(count) > often, F.ceil(F.col(count) * 8 / often)).otherwise(F.lit(1))
+    frequent = F.broadcast(counted.where(F.col(count) > often).select(key, parts.alias("_parts")))
+    part = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_parts", F.lit(1)))
+    dealt = rows.join(frequent, key, "left").withColumn("_part", part).drop("_parts")
+    each = counted.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt.join(each, [key, "_part"]).drop("_part")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence, rank_col: str = "rank") -> DataFrame:
