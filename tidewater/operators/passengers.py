@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.passengers import family_id, has_relatives, lower_key, normalized_sex
-from tidewater.operators.relational import one_row_per_key, top_k_per_group
+from tidewater.operators.relational import join_counted, one_row_per_key, top_k_per_group
 
 FAMILY_KEY = ["Pclass", "has_relatives", "Ticket", "Embarked"]
 _FAMILY_INPUTS = ["Pclass", "SibSp", "Parch", "Ticket", "Embarked"]
@@ -66,6 +66,29 @@ def family_size_histogram(df: DataFrame) -> DataFrame:
                       F.sum("family_size").alias("n_passengers")))
 
 
+def fare_revenue(df: DataFrame) -> DataFrame:
+    """Tickets and revenue per lower-cased port and class.
+
+    A fare is the price of a whole ticket and stands at each of its holders, so a
+    ticket's equal fares within a group are one payment. Null fares add nothing.
+    """
+    port = lower_key("Embarked").alias("port")
+    payments = df.select(port, "Pclass", "Ticket", "Fare").distinct()
+    tickets = payments.groupBy("port", "Pclass", "Ticket").agg(F.sum("Fare").alias("paid"))
+    return tickets.groupBy("port", "Pclass").agg(F.count("Ticket").alias("n_tickets"), F.sum("paid").alias("revenue"))
+
+
+def missing_relatives(df: DataFrame) -> DataFrame:
+    """Passengers who declare more relatives (``n_declared``) than their family has
+    other members (``n_found``)."""
+    declared = F.coalesce("SibSp", F.lit(0)).cast("bigint") + F.coalesce("Parch", F.lit(0))
+    # Passengers without relatives never share a family with those who have some.
+    people = with_family_key(distinct_passengers(df, _FAMILY_INPUTS)).where("has_relatives")
+    people = people.select("PassengerId", declared.alias("n_declared"), F.struct(*FAMILY_KEY).alias("family"))
+    found = join_counted(people, people.groupBy("family").count(), "family").withColumn("n_found", F.col("count") - 1)
+    return found.where("n_declared > n_found").select("PassengerId", "n_declared", "n_found")
+
+
 def family_survival_rates(df: DataFrame) -> DataFrame:
     """Survivors and survival rate of labeled passengers per family size."""
     people = with_family_key(distinct_passengers(df, _FAMILY_INPUTS + ["Survived"]))

@@ -224,3 +224,18 @@ def gaps(df: DataFrame, seq: Sequence[str], order: str,
     pairs = inside.unionByName(across)
     return pairs.select(*_seq_columns(seq), (F.col("a") + 1).alias("gap_start"),
                         (F.col("b") - 1).alias("gap_end"), (F.col("b") - F.col("a") - 1).alias("n_missing"))
+
+
+def positions(df: DataFrame, seq: Sequence[str], order: str, columns: Sequence[str],
+              width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Distinct rows with ``position``, how many rows of their sequence come before them.
+
+    Rows are numbered within buckets; each bucket starts where the earlier ones end.
+    """
+    keyed = _keyed(df, seq, order, columns, None, width).repartition(*KEYS).distinct()
+    rows = keyed.withColumn("_at", F.row_number().over(Window.partitionBy(*KEYS).orderBy(order)) - 1)
+    wb = Window.partitionBy("_seq").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (keyed.groupBy(*KEYS).agg(F.count("*").alias("_n"))
+                    .select(*KEYS, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_base")))
+    return rows.join(earlier, on=KEYS).select(*_seq_columns(seq), order, *columns,
+                                              (F.col("_base") + F.col("_at")).alias("position"))

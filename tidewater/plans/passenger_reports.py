@@ -77,6 +77,16 @@ def family_size_histogram(spark, root):
     return P.family_size_histogram(passengers(spark, root))
 
 
+def fare_revenue(spark, root):
+    """Tickets and revenue per port and class, a shared fare counted once."""
+    return P.fare_revenue(passengers(spark, root))
+
+
+def missing_relatives(spark, root):
+    """Passengers who declare more relatives aboard than their family has others."""
+    return P.missing_relatives(passengers(spark, root))
+
+
 def family_survival_rates(spark, root):
     """Survivors and survival rate of labeled passengers per family size."""
     return P.family_survival_rates(passengers(spark, root))
@@ -306,6 +316,13 @@ BASELINE_ACCURACY_SQL = (
     "AS accuracy FROM p UNION ALL "
     "SELECT 'gender_class', count(*), count(*) FILTER (WHERE gc = Survived), "
     "(count(*) FILTER (WHERE gc = Survived))::DOUBLE / nullif(count(*), 0) FROM p")
+FARE_REVENUE_SQL = (
+    "SELECT port, Pclass, count(DISTINCT Ticket) AS n_tickets, sum(Fare) AS revenue FROM (SELECT DISTINCT "
+    "lower(Embarked) AS port, Pclass, Ticket, Fare FROM passengers) GROUP BY 1, 2")
+MISSING_RELATIVES_SQL = (
+    "SELECT PassengerId, n_declared, n_found FROM (SELECT PassengerId, coalesce(SibSp, 0)::BIGINT + coalesce(Parch, 0) AS n_declared, "
+    "count(*) OVER (PARTITION BY Pclass, coalesce(SibSp, 0) > 0 OR coalesce(Parch, 0) > 0, Ticket, Embarked) - 1 AS n_found "
+    f"FROM {_DISTINCT}) WHERE n_declared > n_found")
 SURVIVAL_BY_TITLE_SQL = (
     "SELECT regexp_extract(Name, ',\\s*([^.,]+)\\.', 1) AS title, count(*) AS n_passengers, "
     "count(Survived) AS n_labeled, count(*) FILTER (WHERE Survived = 1) AS n_survived, "

@@ -34,6 +34,11 @@ def staff_names_job(spark, root):
     return recs.where(F.col("name").isNotNull()).select("name").orderBy("name")
 
 
+def staff_register(spark, root):
+    """Staff names with their number of records and range of salaries."""
+    return J.staff_register(employee_lines(spark, root))
+
+
 # Check SQL (DuckDB dialect) for the staff jobs.
 _OBJ = "(coalesce(json_type(j) = 'OBJECT', false))"
 _NAME = "CASE WHEN json_type(j, '$.name') = 'VARCHAR' THEN json_extract_string(j, '$.name') END"
@@ -50,3 +55,6 @@ STAFF_BAD_RECORDS_SQL = (
     f"WHEN ({_NAME}) IS NULL THEN 'no_name' WHEN ({_SALARY}) IS NULL THEN 'bad_salary' END AS reason "
     f"FROM {_LINES} WHERE {_NONBLANK}) WHERE reason IS NOT NULL")
 STAFF_NAMES_JOB_SQL = f"SELECT name FROM ({JSON_SCAN_SQL}) WHERE name IS NOT NULL ORDER BY name"
+STAFF_REGISTER_SQL = (
+    "SELECT lower(regexp_replace(name, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS name, count(*) AS n_records, min(salary) AS min_salary, "
+    f"max(salary) AS max_salary FROM ({JSON_SCAN_SQL}) WHERE name IS NOT NULL AND salary IS NOT NULL GROUP BY 1")

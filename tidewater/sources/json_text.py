@@ -106,6 +106,15 @@ def staff_bad_records(lines: DataFrame, file_col: str = "file_name",
     return select_where(df, F.col("reason").isNotNull(), [file_col, line_no_col, line_col, "reason"])
 
 
+def staff_register(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per staff name, trimmed and lower-cased, with its usable records and the
+    lowest and highest salary, which differ if the name is listed with several."""
+    name = F.lower(F.regexp_replace("name", r"(?U)^\s+|\s+$", "")).alias("name")
+    usable = F.col("name").isNotNull() & F.col("salary").isNotNull()
+    good = select_where(staff_records(lines, line_col), usable, ["name", "salary"])
+    return good.groupBy(name).agg(F.count("*").alias("n_records"), F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read JSON Lines files; pass a ``schema`` to skip the inference pass."""
     reader = spark.read
