@@ -97,6 +97,14 @@ def test_listing_many_folders_is_complete(spark, tmp_dir):
     assert got == want
 
 
+def test_listing_stays_off_the_driver(spark, tmp_dir):
+    for i in range(300):
+        _touch(tmp_dir, f"v/d{i % 3}/{i}.txt", 1)
+    listed = list_files(spark, tmp_dir)
+    # The driver only knows the files that tasks wrote the listing to.
+    assert listed.count() == 300 and len(listed.inputFiles()) < 100
+
+
 def test_command_line_lists_every_report():
     from tidewater.__main__ import reports
     names = set(reports())
