@@ -97,6 +97,18 @@ def test_listing_many_folders_is_complete(spark, tmp_dir):
     assert got == want
 
 
+def test_listing_goes_on_below_folders_left_over(spark, tmp_dir, monkeypatch):
+    # A task lists two folders at a time here, so the tree takes several turns.
+    from tidewater.sources import files
+    monkeypatch.setattr(files, "FOLDERS_AT_ONCE", 2)
+    root = os.path.join(tmp_dir, "ro ot+é%20")
+    want = {f"v{i}/" + "d/" * i + f"[{i}] *{{x}}.txt": i + 1 for i in range(9)} | {"top.txt": 3}
+    for rel, size in want.items():
+        _touch(root, rel, size)
+    got = [(r.path, r.length) for r in list_files(spark, root).collect()]
+    assert sorted(got) == sorted(want.items())
+
+
 def test_listing_stays_off_the_driver(spark, tmp_dir):
     for i in range(300):
         _touch(tmp_dir, f"v/d{i % 3}/{i}.txt", 1)
