@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.conftest import words
 from tidewater.llm import common
-from tidewater.llm.chat import escape, format_replies, read_turns, unescape, with_context
+from tidewater.llm.chat import escape, format_replies, read_turns, single_replies, unescape
 from tidewater.llm.prefix_trie import prefix_trie
 from tidewater.llm.tables import formatted_conversations
 
@@ -58,9 +58,9 @@ def test_escaped_text_holds_no_mark_and_comes_back(text):
 
 
 def test_every_reply_is_an_example_with_all_turns_before_it(chats, small_parts):
-    examples = common.stored(format_replies(chats, block_turns=8), "examples")
+    examples = common.stored(format_replies(chats), "examples")
     replies = defaultdict(list)
-    for r in with_context(examples, examples.where("loss_start is not null")).collect():
+    for r in single_replies(examples).collect():
         turns = read_turns(r["text"])
         assert unescape(r["text"][r["loss_start"]:r["loss_end"]]) == turns[-1][1] and turns[-1][0] == "assistant"
         replies[r["conv_id"]].append(turns)
@@ -69,6 +69,13 @@ def test_every_reply_is_an_example_with_all_turns_before_it(chats, small_parts):
         assert sorted(replies[c], key=len) == expected
 
 
+def test_long_conversations_stay_whole(chats):
+    found = {r["conv_id"]: r for r in format_replies(chats.where("conv_id in (100, 101)")).collect()}
+    for c, n in ((100, 150), (101, 90)):
+        assert found[c]["turns"] == n and [text for _, text in read_turns(found[c]["text"])] == [f"turn {t}" for t in range(n)]
+        assert [found[c]["text"][x["start"]:x["end"]] for x in found[c]["loss"]] == [f"turn {t}" for t in range(1, n, 2)]
+
+
 def test_digests_of_examples(chats, small_parts):
     found = {r["conv_id"]: r for r in formatted_conversations(chats).collect()}
     expected = by_conversation(invented())
