@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -116,3 +117,17 @@ def test_runs_across_file_splits(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == len(list(itertools.groupby(kept)))
+
+
+SPREAD = {
+    "count_runs": lambda S, rows: S.count_runs(rows, ["s"], "o", "v", distinct_rows=True),
+}
+
+
+@pytest.mark.parametrize("name", SPREAD)
+def test_more_rows_get_more_tasks(spark, monkeypatch, name):
+    from tidewater.operators import sequences
+    monkeypatch.setattr(sequences, "ROWS_PER_TASK", 100)
+    rows = spark.range(5000).selectExpr("'s' AS s", "id AS o", "id % 3 AS v")
+    plan = SPREAD[name](sequences, rows)._jdf.queryExecution().executedPlan().toString()
+    assert ", 51), REPARTITION_BY_NUM" in plan

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
+ROWS_PER_TASK = 1 << 18
 KEYS = ["_seq", "_b"]
 
 
@@ -50,6 +51,17 @@ def _keyed(df: DataFrame, seq: Sequence[str], order: str, columns: Sequence[str]
                      F.coalesce(b.cast("bigint"), F.lit(-1).cast("bigint")).alias("_b"))
 
 
+def _distinct_in_buckets(keyed: DataFrame) -> DataFrame:
+    """Distinct keyed rows, each bucket within one partition.
+
+    The rows are counted first, for a partition per ``ROWS_PER_TASK`` of them: a
+    task holds its rows in memory to compare and sort them, and adaptive execution
+    would merge partitions by their compressed size until there is one per core.
+    """
+    parts = max(keyed.sparkSession.sparkContext.defaultParallelism, keyed.count() // ROWS_PER_TASK + 1)
+    return keyed.repartition(parts, *KEYS).distinct()
+
+
 def _seq_columns(seq: Sequence[str]):
     return [F.col("_seq")[c].alias(c) for c in seq]
 
@@ -63,7 +75,7 @@ def _marked(df, seq, order, value, bucket, width, distinct_rows: bool,
     ``_prev`` (the previous row's value in the bucket)."""
     keyed = _keyed(df, seq, order, [value], bucket, width)
     if distinct_rows:
-        keyed = keyed.repartition(*KEYS).distinct()
+        keyed = _distinct_in_buckets(keyed)
     w = Window.partitionBy(*KEYS).orderBy(order)
     v = F.col(value)
     first = F.row_number().over(w) == 1
