@@ -121,6 +121,7 @@ def test_runs_across_file_splits(spark, tmp_dir):
 
 SPREAD = {
     "count_runs": lambda S, rows: S.count_runs(rows, ["s"], "o", "v", distinct_rows=True),
+    "positions": lambda S, rows: S.positions(rows, ["s"], "o", ["v"]),
 }
 
 

@@ -244,7 +244,7 @@ def positions(df: DataFrame, seq: Sequence[str], order: str, columns: Sequence[s
 
     Rows are numbered within buckets; each bucket starts where the earlier ones end.
     """
-    keyed = _keyed(df, seq, order, columns, None, width).repartition(*KEYS).distinct()
+    keyed = _distinct_in_buckets(_keyed(df, seq, order, columns, None, width))
     rows = keyed.withColumn("_at", F.row_number().over(Window.partitionBy(*KEYS).orderBy(order)) - 1)
     wb = Window.partitionBy("_seq").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (keyed.groupBy(*KEYS).agg(F.count("*").alias("_n"))
