@@ -123,6 +123,7 @@ SPREAD = {
     "count_runs": lambda S, rows: S.count_runs(rows, ["s"], "o", "v", distinct_rows=True),
     "positions": lambda S, rows: S.positions(rows, ["s"], "o", ["v"]),
     "running_max_before": lambda S, rows: S.running_max_before(rows, ["s"], "o", "v", distinct_rows=True),
+    "gaps": lambda S, rows: S.gaps(rows, ["s"], "o"),
 }
 
 

@@ -222,7 +222,7 @@ def gaps(df: DataFrame, seq: Sequence[str], order: str,
     Pairs inside a bucket come from a window per bucket; pairs across buckets
     from the (small) table of each bucket's lowest and highest value.
     """
-    keyed = _keyed(df, seq, order, [], None, width).repartition(*KEYS).distinct()
+    keyed = _distinct_in_buckets(_keyed(df, seq, order, [], None, width))
     w = Window.partitionBy(*KEYS).orderBy(order)
     o = F.col(order)
     inside = (keyed.withColumn("_prev", F.lag(o).over(w))
