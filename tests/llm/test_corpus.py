@@ -110,6 +110,21 @@ def test_parts_of_a_mixture_carry_their_own_words(docs, texts):
     assert all("".join(t or "" for _, t in sorted(found.items())) == (texts[doc] or "") for (_, _, doc), found in parts.items())
 
 
+def test_whole_documents_are_moved_once(spark):
+    docs = spark.createDataFrame([(i, words(i, 50), "ab"[i % 2]) for i in range(60)], "doc_id long, text string, source string")
+    plan = mix(docs, whole=True).where("shard is not null")._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(moved) > 1 and sum(bool(re.search(r"\b(text|first)#", columns)) for columns in moved) == 1
+
+
+def test_equal_documents_keep_a_place_each_in_a_mixture(spark):
+    rows = [(None, "one two", "a", 1), (None, "one two", "a", 2), (None, None, "a", 3), (None, "", None, 4), (7, "one two", "a", 5), (7, "three", "a", 6), (7, "three", "a", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, other long")
+    found = mix(docs, whole=True, share=1, longest=1, block_words=1).dropDuplicates(["source", "row"])
+    assert Counter((r["doc_id"], r["text"], r["source"], r["other"]) for r in found.collect()) == Counter(rows)
+
+
 def test_mixture_stage_keeps_documents_together(spark):
     """One document holds most of its source; the others must come out uncut."""
     docs = spark.createDataFrame([(i, words(i, 60_000 if i == 0 else 100 + 1900 * (i % 7 == 0)), "ab"[i % 2], 0) for i in range(600)], "doc_id long, text string, source string, n_chars long")

@@ -153,11 +153,18 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.
     drawn = running_totals(drawn, "shard", ["_mixed", "_number", "draw"], {"slot": F.lit(1).cast("long")}).drop("_mixed", "draw")
 
     if whole:
-        sized = sized.join(named.select("_source", F.greatest(F.lit(block_words), F.ceil(F.col("source_size") * longest)).alias("_most")), F.col("source").eqNullSafe(F.col("_source")))
+        most_words = named.select("_source", F.greatest(F.lit(block_words), F.ceil(F.col("source_size") * longest)).alias("_most"))
+        sized = sized.join(F.broadcast(most_words), F.col("source").eqNullSafe(F.col("_source")))
         cut = F.when(F.col("size") > F.col("_most"), spans("text", F.col("_most"), F.col("_most"))).otherwise(F.array("text"))
         kept = [c for c in sized.columns if c not in ("text", "_source", "_most")]
         sized = sized.select(*kept, "_most", F.posexplode(cut).alias("_nth", "text"))
         sized = sized.withColumns({"start": F.col("_nth") * F.col("_most"), "_words": F.least(F.col("size") - F.col("_nth") * F.col("_most"), F.greatest("_most", F.lit(0)))}).drop("_most", "_nth")
+        # Texts stay behind until their places are known, so that they are moved only once.
+        # Each goes by its document's id too, which keeps copies of one text apart.
+        keys = ["_text", "_check"]
+        sized = sized.withColumns({"_text": F.xxhash64("doc_id", "text"), "_check": F.xxhash64("text", "doc_id", F.lit(seed))})
+        wording = sized.select(*keys, "text").dropDuplicates(keys)
+        sized = sized.drop("text")
     else:
         sized = sized.withColumn("_words", F.col("size"))
     ordered = running_totals(sized, "source", ["doc_id", "size", *(["start"] if whole else [])], {"_offset": F.col("_words"), "row": F.lit(1).cast("long")})
@@ -182,4 +189,5 @@ def mix(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1), share: float = 1.
     match = (F.col("number") == F.col("_number")) & (F.col("_piece") == F.col("_block"))
     if not whole:
         match &= F.col("size") > 0
-    return parts.join(drawn, match, "left").drop("number", "_number", "_piece", "_block", "_offset", "_words")
+    placed = parts.join(drawn, match, "left").drop("number", "_number", "_piece", "_block", "_offset", "_words")
+    return placed.join(wording, keys).drop(*keys) if whole else placed
