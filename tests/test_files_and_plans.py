@@ -135,3 +135,20 @@ def test_parsers_run_once_per_line(spark, sf001):
     plan = _plan(SJ.json_scan(spark, sf001))
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("parseJson" in line for line in filters)
+
+
+def test_judging_a_line_is_compiled(spark, sf001):
+    from tidewater.operators.manifest import judged_lines
+    lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    # An adaptive plan has no generated code until it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = judged_lines(lines)._jdf.queryExecution().executedPlan()
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        parts = debug.codegenStringSeq(plan)
+        sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    # The JVM leaves larger methods to its interpreter.
+    assert sizes and max(sizes) <= 8000
