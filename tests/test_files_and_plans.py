@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 
 from tidewater.operators.file_tree import extension, file_tree
 from tidewater.sources.files import list_files
@@ -137,9 +138,11 @@ def test_parsers_run_once_per_line(spark, sf001):
     assert filters and not any("parseJson" in line for line in filters)
 
 
-def test_judging_a_line_is_compiled(spark, sf001):
+def test_judging_a_line_is_compiled(spark):
     from tidewater.operators.manifest import judged_lines
-    lines = spark.read.parquet(f"{sf001}/manifest_lines.parquet")
+    # A passenger made up for this test.
+    rows = [("m.csv", 1, "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"), ("m.csv", 2, "7,3,Made Up,male,,0,0,T1,1.5,,S")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").withColumn("received_at", F.current_timestamp())
     before = spark.conf.get("spark.sql.adaptive.enabled")
     # An adaptive plan has no generated code until it runs.
     spark.conf.set("spark.sql.adaptive.enabled", "false")

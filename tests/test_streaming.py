@@ -183,3 +183,20 @@ def test_dedup_keeps_a_late_first_delivery(spark, tmp_dir):
         J.run_to_end(J.start_dedup(read_record_stream(spark, f"{tmp_dir}/in/*"), f"{tmp_dir}/out", f"{tmp_dir}/ck", NOW))
     got = spark.read.parquet(f"{tmp_dir}/out").collect()
     assert sorted(tuple(r)[:3] for r in got) == sorted({r[:3] for r in [*rows, late]})
+
+
+def test_many_new_files_are_looked_up_in_few_tasks(spark, tmp_dir):
+    from tidewater.streaming.sources import listing_in_few_tasks, read_file_stream
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    rows = spark.range(0, 200, 1, 100)
+    rows.write.parquet(f"{tmp_dir}/in")
+    with listing_in_few_tasks(spark):
+        query = J.start_append(read_file_stream(spark, f"{tmp_dir}/in", rows.schema), f"{tmp_dir}/out", f"{tmp_dir}/ck", NOW)
+        J.run_to_end(query)
+    assert spark.conf.get(name) == before
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == 200
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    assert len(tasks) > 1 and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
