@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import mixture
 from tests.llm.conftest import words
-from tidewater.llm import language, simhash
+from tidewater.llm import common, language, simhash
 from tidewater.llm.common import components, tied
 from tidewater.llm.language import identify_language, train_language
 from tidewater.llm.mixing import mix, permuted, target_words
@@ -58,6 +58,15 @@ def test_links_connect_dense_groups(spark, cell):
     assert {i: found.get(i, i) for i in range(len(bits))} == smallest_reached(range(len(bits)), bits)
 
 
+def test_few_links_are_followed_without_joins(spark, monkeypatch):
+    """Every join of a small table may be sent through the driver's memory."""
+    plans, stored = [], common.stored
+    monkeypatch.setattr(common, "stored", lambda df, purpose: plans.append(df._jdf.queryExecution().toString()) or stored(df, purpose))
+    links = spark.createDataFrame([(i, i + 1) for i in range(9)] + [(20, 30), (30, 20), (7, 7)], "a long, b long")
+    assert dict(components(links).collect()) == {**dict.fromkeys(range(10), 0), 20: 20, 30: 20}
+    assert len(plans) > 2 and not any("Join" in p for p in plans)
+
+
 def test_shards_move_only_into_a_new_one(docs, nothing):
     rows = assign_shards(docs, ["doc_id"], [1.0, 2.0, 1.0], [1.0, 2.0, 1.0, 1.0]).collect()
     slots = defaultdict(list)

@@ -141,8 +141,11 @@ def links(prints: DataFrame, distance: int = DISTANCE, cell: int = CELL) -> Data
     cells = [F.struct(F.lit(i).alias("part"), (F.col("bits").bitwiseAND(F.lit(signed(g))).bitwiseXOR(F.lit(signed(flip)))).alias("value"))
              for i, (g, t) in enumerate(zip(groups, limits)) for k in range(t + 1) for flip in combinations(g, k)]
     members = prints.select("id", "bits", F.inline(F.array(*cells)))
-    large = members.groupBy("part", "value").count().where(F.col("count") > cell)
-    members = members.join(large, ["part", "value"], "left").withColumn("blocks", F.ceil(F.coalesce("count", F.lit(1)) / cell))
+    if count > cell:  # else no cell can have more members than that
+        large = members.groupBy("part", "value").count().where(F.col("count") > cell)
+        members = members.join(large, ["part", "value"], "left").withColumn("blocks", F.ceil(F.coalesce("count", F.lit(1)) / cell))
+    else:
+        members = members.withColumn("blocks", F.lit(1).cast("long"))
     own = F.pmod(F.xxhash64("bits"), F.col("blocks"))
     two = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.struct(F.least(b, own).alias("one"), F.greatest(b, own).alias("two")))
     key = ["part", "value", "one", "two"]
